@@ -334,6 +334,15 @@ FROM validated
 """
 
 
+def as_cte(statement: str, name: str) -> str:
+    """Turn a DuckDB ``WITH ... SELECT`` statement into a prefix that names its final SELECT ``name``.
+
+    Append ``SELECT ... FROM name`` to the result to build on it.
+    """
+    head, tail = statement.rsplit("\nSELECT ", 1)
+    return f"{head}\n, {name} AS (SELECT {tail})\n"
+
+
 def readings_cte(body: str) -> str:
     """A DuckDB statement that first computes ``r`` (the readings table) and then runs ``body`` over it."""
     return "WITH r AS (" + READINGS_SQL + ")\n" + body

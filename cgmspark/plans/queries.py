@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cgmspark.operators import ingest, metrics
+from cgmspark.operators import episodes, ingest, metrics, profiles, risk
+from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog
 
 
@@ -111,3 +112,122 @@ def zone_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_share(spark: SparkSession, root: str) -> DataFrame:
     return metrics.zone_share(_r(spark, root))
+
+
+def zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.zone_counts(readings_ops.timeseries_extract(_r(spark, root)))
+
+
+# --- reading-level projections ---------------------------------------------
+
+
+def reading_zones(spark: SparkSession, root: str) -> DataFrame:
+    return readings_ops.reading_zones(_r(spark, root))
+
+
+def reading_flags(spark: SparkSession, root: str) -> DataFrame:
+    return readings_ops.reading_flags(_r(spark, root))
+
+
+def therapy_events(spark: SparkSession, root: str) -> DataFrame:
+    return readings_ops.therapy_events(_r(spark, root))
+
+
+def timeseries_extract(spark: SparkSession, root: str) -> DataFrame:
+    return readings_ops.timeseries_extract(_r(spark, root))
+
+
+PANEL_SUBJECTS = (1, 2, 3, 4, 5, 6)
+
+
+def subject_panel(spark: SparkSession, root: str) -> DataFrame:
+    return readings_ops.subject_panel(_r(spark, root), PANEL_SUBJECTS)
+
+
+# --- risk and cohort roll-ups ------------------------------------------------
+
+
+def risk_goals_missed(spark: SparkSession, root: str) -> DataFrame:
+    return risk.risk_goals_missed(metrics.subject_summary(_r(spark, root)))
+
+
+def metric_grades(spark: SparkSession, root: str) -> DataFrame:
+    return risk.metric_grades(metrics.subject_summary(_r(spark, root)))
+
+
+def goal_flags(spark: SparkSession, root: str) -> DataFrame:
+    return risk.goal_flags(patient_summary_table(spark, root))
+
+
+def zone_stack(spark: SparkSession, root: str) -> DataFrame:
+    return risk.zone_stack(eda_summary_table(spark, root))
+
+
+def risk_quadrant(spark: SparkSession, root: str) -> DataFrame:
+    return risk.risk_quadrant(patient_summary_table(spark, root))
+
+
+def cohort_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return risk.cohort_kpis(patient_summary_table(spark, root))
+
+
+def cohort_overview(spark: SparkSession, root: str) -> DataFrame:
+    return risk.cohort_overview(patient_summary_table(spark, root))
+
+
+# --- episodes ----------------------------------------------------------------
+
+
+def hypo_episodes_table(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.cached(spark, root, "hypo_episodes", lambda: episodes.hypo_episodes(_r(spark, root)))
+
+
+def hypo_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.hypo_episodes(_r(spark, root))
+
+
+def hypo_episodes_split(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.hypo_episodes_split(_r(spark, root))
+
+
+def episodes_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.episodes_by_hour(hypo_episodes_table(spark, root))
+
+
+def episode_stats(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.episode_stats(episodes.hypo_episodes_split(_r(spark, root)))
+
+
+# --- profiles ----------------------------------------------------------------
+
+
+def hourly_subject(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.hourly_subject(_r(spark, root))
+
+
+def hourly_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.hourly_cohort(_r(spark, root))
+
+
+def peak_nadir_hour(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.peak_nadir_hour(profiles.hourly_cohort(_r(spark, root)))
+
+
+def weekday_box(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.weekday_box(_r(spark, root))
+
+
+def glucose_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.glucose_profile(_r(spark, root))
+
+
+def approx_glucose_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.approx_glucose_profile(_r(spark, root))
+
+
+def glucose_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.glucose_histogram(_r(spark, root))
+
+
+def kernel_density(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.kernel_density(_r(spark, root))
