@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cgmspark.operators import episodes, ingest, metrics, profiles, risk
+from cgmspark.operators import episodes, features, ingest, metrics, profiles, risk
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog
 
@@ -231,3 +231,47 @@ def glucose_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def kernel_density(spark: SparkSession, root: str) -> DataFrame:
     return profiles.kernel_density(_r(spark, root))
+
+
+# --- sequence features ---------------------------------------------------------
+
+
+def onset_training_table(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.cached(spark, root, "onset_training_set", lambda: features.onset_training_set(_r(spark, root)))
+
+
+def onset_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return features.onset_training_set(_r(spark, root))
+
+
+def forecast_windows(spark: SparkSession, root: str) -> DataFrame:
+    return features.forecast_windows(_r(spark, root))
+
+
+def forecast_baseline_mae(spark: SparkSession, root: str) -> DataFrame:
+    return features.forecast_baseline_mae(features.forecast_windows(_r(spark, root)))
+
+
+def response_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.response_features(_r(spark, root))
+
+
+def largest_meal(spark: SparkSession, root: str) -> DataFrame:
+    return features.largest_meal(_r(spark, root))
+
+
+def subject_split(spark: SparkSession, root: str) -> DataFrame:
+    return features.subject_split(onset_training_table(spark, root))
+
+
+def _train_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = onset_training_table(spark, root)
+    return features.training_rows(t, features.subject_split(t))
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    return features.class_weights(_train_rows(spark, root))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.standardize_features(_train_rows(spark, root))
