@@ -168,3 +168,31 @@ def carry_max_before(
         .withColumn(out, F.greatest(F.col("_vin"), F.col("_carry")))
         .drop("_vin", "_v", "_carry")
     )
+
+
+def running_sums(
+    df: DataFrame,
+    order: Sequence[Column],
+    cols: Sequence[str],
+    prefix: str = "cum_",
+    parts: int | None = None,
+) -> DataFrame:
+    """Add ``cum_<c>`` = sum of ``c`` over all rows up to and including this one in ``order``.
+
+    A global running total without a single-task window: rows are range
+    partitioned and materialised once, each piece is summed locally, and the
+    pieces' totals (one row per partition, so a proven-small table) give the
+    offsets.  ``order`` should be a total order.
+    """
+    piece = "_piece"
+    ranged = df.repartitionByRange(_parts(df, parts), *order).withColumn(piece, F.spark_partition_id())
+    fixed = materialize(ranged)
+    upto = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = fixed.select("*", *[F.sum(c).over(upto).alias(f"_loc_{c}") for c in cols])
+    totals = fixed.groupBy(piece).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    before = Window.orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(piece, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols])
+    out = local.join(F.broadcast(offsets), piece)
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col(f"_loc_{c}") + F.col(f"_off_{c}")).drop(f"_loc_{c}", f"_off_{c}")
+    return out.drop(piece)

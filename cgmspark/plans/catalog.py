@@ -44,6 +44,20 @@ def cached(spark: SparkSession, root: str, name: str, build, fixed: bool = False
         return _cache[key]
 
 
+_objects: dict[tuple[str, str, str], object] = {}
+
+
+def memo(spark: SparkSession, root: str, name: str, build):
+    """Return a session-level Python object (a fitted model and its outputs) for ``root``, built once."""
+    key = _key(spark, root, name)
+    with _lock:
+        if key in _objects:
+            return _objects[key]
+    value = build()
+    with _lock:
+        return _objects.setdefault(key, value)
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """The readings table built from the export tables under ``root``."""
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cgmspark.operators import episodes, features, ingest, metrics, profiles, risk
+from cgmspark.operators import episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, text
 from cgmspark.operators import readings as readings_ops
-from cgmspark.plans import catalog
+from cgmspark.plans import catalog, jobs
 
 
 def _r(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +275,107 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return features.standardize_features(_train_rows(spark, root))
+
+
+# --- models --------------------------------------------------------------------
+
+
+def _hypo(spark: SparkSession, root: str):
+    def build():
+        out = jobs.new_output_dir(spark, "hypo-risk-model")
+        return jobs.hypo_risk_job(spark, onset_training_table(spark, root), out)
+
+    return catalog.memo(spark, root, "hypo_models", build)
+
+
+def hypo_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return _hypo(spark, root)[1]
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.classification_report(_hypo(spark, root)[1].select("model", "tn", "fp", "fn", "tp"))
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.roc_curve(_hypo(spark, root)[0].scored)
+
+
+def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.calibration_bins(_hypo(spark, root)[0].scored)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return models.feature_importance(_hypo(spark, root)[0])
+
+
+def glucose_forecast(spark: SparkSession, root: str) -> DataFrame:
+    out = jobs.new_output_dir(spark, "glucose-forecast")
+    return jobs.glucose_forecast_job(spark, features.forecast_windows(_r(spark, root)), out)
+
+
+def what_if_simulation(spark: SparkSession, root: str) -> DataFrame:
+    out = jobs.new_output_dir(spark, "what-if")
+    return jobs.what_if_job(spark, _r(spark, root), catalog.table(spark, root, "scenarios"), out)
+
+
+# --- text, retrieval and FHIR ----------------------------------------------------
+
+
+def patient_documents(spark: SparkSession, root: str) -> DataFrame:
+    return text.patient_documents(patient_summary_table(spark, root))
+
+
+def patient_narratives(spark: SparkSession, root: str) -> DataFrame:
+    return text.patient_narratives(_r(spark, root))
+
+
+def summary_prompts(spark: SparkSession, root: str) -> DataFrame:
+    return text.summary_prompts(text.patient_narratives(_r(spark, root)))
+
+
+def keyword_topk(spark: SparkSession, root: str) -> DataFrame:
+    docs = text.patient_documents(patient_summary_table(spark, root))
+    return text.keyword_topk(docs, catalog.table(spark, root, "questions"))
+
+
+def embed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return text.embed_documents(text.patient_documents(patient_summary_table(spark, root)))[1]
+
+
+def vector_topk(spark: SparkSession, root: str) -> DataFrame:
+    docs = text.patient_documents(patient_summary_table(spark, root))
+    model, vecs = text.embed_documents(docs)
+    return text.vector_topk(vecs, text.embed_questions(model, catalog.table(spark, root, "questions")))
+
+
+def patient_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    store = jobs.new_output_dir(spark, "document-store")
+    return jobs.patient_retrieval_job(
+        spark, patient_summary_table(spark, root), catalog.table(spark, root, "questions"), store
+    )
+
+
+def fhir_observations(spark: SparkSession, root: str) -> DataFrame:
+    return fhir.fhir_observations(_r(spark, root))
+
+
+def fhir_export(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.fhir_export_job(_r(spark, root), jobs.new_output_dir(spark, "fhir"))
+
+
+# --- whole jobs ------------------------------------------------------------------
+
+
+def dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
+    out = jobs.new_output_dir(spark, "extracts")
+    return jobs.dashboard_extracts(spark, _r(spark, root), out)["cohort_overview"]
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    files, rows = _exports(spark, root)
+    return jobs.incremental_ingest(spark, files, rows, jobs.new_output_dir(spark, "incremental"))
+
+
+def publish_readings(spark: SparkSession, root: str) -> DataFrame:
+    files, rows = _exports(spark, root)
+    return jobs.publish_readings(spark, files, rows, jobs.new_output_dir(spark, "ingest"))
