@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cgmspark.operators import episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, text
+from cgmspark.operators import episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 
@@ -379,3 +379,83 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 def publish_readings(spark: SparkSession, root: str) -> DataFrame:
     files, rows = _exports(spark, root)
     return jobs.publish_readings(spark, files, rows, jobs.new_output_dir(spark, "ingest"))
+
+
+# --- cohort statistics -------------------------------------------------------------
+
+
+def report_table(spark: SparkSession, root: str) -> DataFrame:
+    """Patient summary joined with its goal flags, one row per subject (materialised per session)."""
+    return catalog.cached(spark, root, "report_table", lambda: risk.report_table(patient_summary_table(spark, root)))
+
+
+def describe_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return stats.describe_metrics(eda_summary_table(spark, root))
+
+
+def cohort_means(spark: SparkSession, root: str) -> DataFrame:
+    return stats.cohort_means(report_table(spark, root))
+
+
+def means_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    return stats.means_by_tier(report_table(spark, root))
+
+
+def goal_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    return stats.goal_frequencies(report_table(spark, root))
+
+
+def tier_goal_chisq(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tier_goal_chisq(report_table(spark, root))
+
+
+def univariate(spark: SparkSession, root: str) -> DataFrame:
+    return stats.univariate(report_table(spark, root))
+
+
+def normality_tests(spark: SparkSession, root: str) -> DataFrame:
+    return stats.normality_tests(eda_summary_table(spark, root), "mean_glucose")
+
+
+def normal_fit(spark: SparkSession, root: str) -> DataFrame:
+    return stats.normal_fit(report_table(spark, root))
+
+
+def goal_ttest(spark: SparkSession, root: str) -> DataFrame:
+    return stats.goal_ttest(report_table(spark, root))
+
+
+def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return stats.pearson_matrix(report_table(spark, root))
+
+
+def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return stats.spearman_matrix(report_table(spark, root))
+
+
+def top_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return stats.top_correlations(stats.pearson_matrix(report_table(spark, root)))
+
+
+def tir_regression(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tir_regression(report_table(spark, root))
+
+
+def tir_residuals(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tir_residuals(report_table(spark, root))
+
+
+def high_risk_logit(spark: SparkSession, root: str) -> DataFrame:
+    return stats.high_risk_logit(report_table(spark, root))
+
+
+def zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return stats.zscore_outliers(report_table(spark, root))
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return stats.iqr_outliers(report_table(spark, root))
+
+
+def tier_box(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tier_box(report_table(spark, root))
