@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cgmspark.operators import episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
+from cgmspark.streaming import feed
 
 
 def _r(spark: SparkSession, root: str) -> DataFrame:
@@ -459,3 +460,31 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_box(spark: SparkSession, root: str) -> DataFrame:
     return stats.tier_box(report_table(spark, root))
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, root: str):
+    def build():
+        out = jobs.new_output_dir(spark, "feed")
+        landing = feed.land_feed(catalog.table(spark, root, "sensor_feed"), f"{out}/landing")
+        return feed.run_feed_pipeline(spark, landing, f"{out}/stores", max_files_per_trigger=1)
+
+    return catalog.memo(spark, root, "feed_stores", build)
+
+
+def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).message_table()
+
+
+def stream_range_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).range_monitor()
+
+
+def stream_hypo_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).hypo_alerts()
+
+
+def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).feed_quality()
