@@ -15,64 +15,91 @@ episode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cgmspark.constants import THRESHOLDS
 from cgmspark.functions.columns import count_if, round_even
 from cgmspark.operators.ingest import readings_cte
-from cgmspark.operators.sequence import (
-    DEFAULT_BLOCK_ROWS,
-    HOME,
-    carry_max_before,
-    carry_previous,
-    with_blocks,
-)
-from cgmspark.operators.sizing import broadcast_if_small
+from cgmspark.operators.sequence import BLOCK, DEFAULT_BLOCK_ROWS, HOME, block_window, with_blocks
 
 T = THRESHOLDS
 BY = ["subject_id"]
 
 
 def _tag(rows: DataFrame, low: Column, block_rows: int) -> DataFrame:
-    """Add is_low, _prev_low (previous row's flag) and _anchor (last earlier non-low position)."""
-    b = with_blocks(rows.withColumn("is_low", low), block_rows=block_rows).drop(HOME)
-    b = carry_previous(b, BY, F.col("is_low"), "_prev_low")
-    return carry_max_before(b, BY, F.when(~F.col("is_low"), F.col("seq")), "_anchor")
+    """Add is_low, _prev_low, _anchor (last earlier non-low position) and the subject's last row.
 
-
-def _last_rows(rows: DataFrame) -> DataFrame:
-    """Per subject: position and time of the last row (a table with one row per subject)."""
-    return rows.groupBy("subject_id").agg(
-        F.max("seq").alias("_last_seq"), F.max_by("ts", "seq").alias("_last_ts")
+    One window pass inside each block, one per-block summary (a row per block)
+    whose prefix over earlier blocks carries the previous row's flag and the last
+    non-low position across block edges, and one join back on (subject, block).
+    """
+    b = with_blocks(rows.withColumn("is_low", low), block_rows=block_rows).drop(HOME)
+    w = block_window(BY)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    nonlow = F.when(~F.col("is_low"), F.col("seq"))
+    inner = b.select(
+        "*",
+        F.lag("is_low").over(w).alias("_pl"),
+        F.max(nonlow).over(before).alias("_ain"),
+    )
+    blocks = b.groupBy(*BY, BLOCK).agg(
+        F.max_by("is_low", "seq").alias("_bl"),
+        F.max(nonlow).alias("_bn"),
+        F.max("seq").alias("_bs"),
+        F.max_by("ts", "seq").alias("_bt"),
+    )
+    earlier = Window.partitionBy(*BY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*BY)
+    carry = blocks.select(
+        *BY,
+        BLOCK,
+        F.last("_bl").over(earlier).alias("_cl"),
+        F.max("_bn").over(earlier).alias("_ca"),
+        F.max("_bs").over(whole).alias("_last_seq"),
+        F.max_by("_bt", "_bs").over(whole).alias("_last_ts"),
+    )
+    return inner.join(carry, BY + [BLOCK], "left").select(
+        *rows.columns,
+        "is_low",
+        F.coalesce(F.col("_pl"), F.col("_cl")).alias("_prev_low"),
+        F.greatest(F.col("_ain"), F.col("_ca")).alias("_anchor"),
+        "_last_seq",
+        "_last_ts",
     )
 
 
-def _episode_frames(rows: DataFrame, low: Column, block_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(onsets, ends, measurements) keyed by (subject_id, _anchor)."""
-    tagged = _tag(rows, low, block_rows).join(broadcast_if_small(_last_rows(rows)), "subject_id")
-    is_low = F.col("is_low")
-    onsets = tagged.where(is_low & (F.col("_prev_low") == F.lit(False))).select(
+def _episode_rows(rows: DataFrame, low: Column, block_rows: int) -> DataFrame:
+    """One row per episode, keyed by (subject_id, _anchor), from a single grouped aggregate.
+
+    A group holds the episode's low rows and the recovered row that ends it; an
+    anchor whose next row is not low forms no group.
+    """
+    t = _tag(rows, low, block_rows)
+    is_low, prev_low = F.col("is_low"), F.col("_prev_low")
+    onset = is_low & (prev_low == F.lit(False))
+    end = ~is_low & (prev_low == F.lit(True))
+    measured = is_low & (F.col("seq") != F.col("_last_seq"))
+    rel = t.where(F.col("_anchor").isNotNull() & (is_low | end))
+    agg = rel.groupBy("subject_id", "_anchor").agg(
+        F.min(F.when(onset, F.struct("seq", "ts"))).alias("_on"),
+        F.min(F.when(end, F.struct("seq", "ts"))).alias("_end"),
+        count_if(measured).alias("_n"),
+        F.min(F.when(measured, F.col("cgm"))).alias("_nadir"),
+        F.avg(F.when(measured, F.col("cgm"))).alias("_mean"),
+        F.max("_last_ts").alias("_last_ts"),
+    )
+    return agg.where(F.col("_on").isNotNull()).select(
         "subject_id",
-        "_anchor",
-        F.col("seq").alias("onset_seq"),
-        F.col("ts").alias("event_start"),
-        F.hour("ts").alias("hour_of_day"),
+        F.col("_on.seq").alias("onset_seq"),
+        F.col("_on.ts").alias("event_start"),
+        F.hour(F.col("_on.ts")).alias("hour_of_day"),
+        F.col("_end.ts").alias("_end_ts"),
         "_last_ts",
+        "_n",
+        "_nadir",
+        "_mean",
     )
-    ends = tagged.where(~is_low & (F.col("_prev_low") == F.lit(True))).select(
-        "subject_id", "_anchor", F.col("ts").alias("_end_ts")
-    )
-    measured = (
-        tagged.where(is_low & F.col("_anchor").isNotNull() & (F.col("seq") != F.col("_last_seq")))
-        .groupBy("subject_id", "_anchor")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("cgm").alias("_nadir"),
-            F.avg("cgm").alias("_mean"),
-        )
-    )
-    return onsets, ends, measured
 
 
 def hypo_episodes(
@@ -88,9 +115,7 @@ def hypo_episodes(
     kept = readings.where(F.col("cgm").isNotNull() & F.col("ts").isNotNull()).select(
         "subject_id", "seq", "ts", "cgm"
     )
-    onsets, ends, measured = _episode_frames(kept, F.col("cgm") < T.low, block_rows)
-    keys = ["subject_id", "_anchor"]
-    j = onsets.join(ends, keys, "left").join(measured, keys, "left")
+    j = _episode_rows(kept, F.col("cgm") < T.low, block_rows)
     nadir = round_even(F.col("_nadir"), 1)
     return j.select(
         "subject_id",
@@ -145,8 +170,7 @@ def hypo_episodes_split(
     (unrounded), severe (boolean), hour_of_day.
     """
     rows = readings.select("subject_id", "seq", "ts", "cgm")
-    onsets, _, measured = _episode_frames(rows, F.coalesce(F.col("cgm") < T.low, F.lit(False)), block_rows)
-    j = onsets.join(measured, ["subject_id", "_anchor"], "left")
+    j = _episode_rows(rows, F.coalesce(F.col("cgm") < T.low, F.lit(False)), block_rows)
     return j.select(
         "subject_id",
         "onset_seq",

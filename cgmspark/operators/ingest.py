@@ -165,7 +165,7 @@ def build_readings(
     if accepted is None:
         accepted = accepted_files(files, rows)
     parsed = parse_rows(rows).join(broadcast_if_small(accepted), "file_id")
-    numbered = number_rows(parsed, ["subject_id"], reading_order(), "seq", parts)
+    numbered = number_rows(parsed, ["subject_id"], reading_order(), "seq", parts, small_rows=None)
     return numbered.select(*READINGS_COLUMNS)
 
 

@@ -190,7 +190,9 @@ class IncrementalReadings:
         current = self.table()
         old = current.join(broadcast_if_small(touched), "subject_id", "left_semi").drop("seq")
         fresh = ingest.parse_rows(new_rows).join(broadcast_if_small(accepted), "file_id")
-        merged = number_rows(old.unionByName(fresh.select(*old.columns)), ["subject_id"], ingest.reading_order(), "seq")
+        merged = number_rows(
+            old.unionByName(fresh.select(*old.columns)), ["subject_id"], ingest.reading_order(), "seq", small_rows=None
+        )
         snap = f"s{(k or 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
         (
             merged.select(*READINGS_SCHEMA.fieldNames())

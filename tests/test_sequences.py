@@ -83,7 +83,7 @@ def test_number_rows_matches_row_number_under_skew(spark):
     # One hot group holding most rows, ties on the first order key, small groups around it.
     rows = [(1 if i % 10 else 2 + i % 7, i % 5, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, k long, u long")
-    got = number_rows(df, ["g"], [F.col("k"), F.col("u")], "rn", parts=7)
+    got = number_rows(df, ["g"], [F.col("k"), F.col("u")], "rn", parts=7, small_rows=None)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("k", "u")))
     same_rows(frame(got, ["g", "u"]), frame(want, ["g", "u"]), ["g", "u"])
 
@@ -91,6 +91,7 @@ def test_number_rows_matches_row_number_under_skew(spark):
 def test_running_sums_across_partitions(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(500)], "k long, v long")
     got = running_sums(df, [F.col("k")], ["v"], parts=6).orderBy("k").collect()
+    assert len(got) == 500
     acc = 0
     for row in got:
         acc += row.v
