@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cgmspark.operators import episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
+from cgmspark.operators import attributions, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 from cgmspark.streaming import feed
@@ -309,6 +309,26 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return models.feature_importance(_hypo(spark, root)[0])
 
 
+def feature_attributions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley attributions of the explained forest (fitted on every training row) for every training row."""
+
+    def build():
+        training = onset_training_table(spark, root)
+        model = attributions.fit_explained_forest(training)
+        folder = jobs.new_output_dir(spark, "explained-forest")
+        return attributions.shapley_attributions(training, model, folder)
+
+    return catalog.cached(spark, root, "feature_attributions", build)
+
+
+def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
+    return feature_attributions_table(spark, root)
+
+
+def attribution_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return attributions.attribution_ranking(feature_attributions_table(spark, root))
+
+
 def glucose_forecast(spark: SparkSession, root: str) -> DataFrame:
     out = jobs.new_output_dir(spark, "glucose-forecast")
     return jobs.glucose_forecast_job(spark, features.forecast_windows(_r(spark, root)), out)
