@@ -219,3 +219,53 @@ FROM a_"""
 
 ZONE_STACK_SQL = as_cte(metrics.EDA_SUMMARY_SQL, "e") + """SELECT subject_id, below54_pct AS below54, tbr_pct - below54_pct AS low, tir_pct AS in_range,
        least(tar_pct, 100 - tir_pct) AS above FROM e"""
+
+
+def cohort_attainment(eda: DataFrame) -> DataFrame:
+    """One-row attainment roll-up of the exploratory summary; no row for an empty cohort.
+
+    Subjects per exposure level and their shares, subjects below 90% data
+    completeness, subjects meeting the time-in-range goal and their share, and
+    the cohort mean and sample SD of time in range.
+    """
+    levels = [F.col("exposure") == lvl for lvl in ("High", "Moderate", "Low")]
+    return (
+        eda.agg(
+            F.count(F.lit(1)).alias("n_subjects"),
+            count_if(levels[0]).alias("n_high"),
+            count_if(levels[1]).alias("n_moderate"),
+            count_if(levels[2]).alias("n_low"),
+            _share(levels[0]).alias("pct_high"),
+            _share(levels[1]).alias("pct_moderate"),
+            _share(levels[2]).alias("pct_low"),
+            count_if(F.col("completeness_pct") < 90.0).alias("n_below_90_complete"),
+            count_if(F.col("meets_tir")).alias("n_meets_tir"),
+            _share(F.col("meets_tir")).alias("pct_meets_tir"),
+            F.avg("tir_pct").alias("mean_tir"),
+            F.stddev_samp("tir_pct").alias("sd_tir"),
+        )
+        .where(F.col("n_subjects") > 0)
+    )
+
+
+COHORT_ATTAINMENT_SQL = as_cte(metrics.EDA_SUMMARY_SQL, "e") + """SELECT * FROM (SELECT count(*) AS n_subjects,
+  count_if(exposure = 'High') AS n_high, count_if(exposure = 'Moderate') AS n_moderate, count_if(exposure = 'Low') AS n_low,
+  count_if(exposure = 'High') * 100.0 / count(*) AS pct_high, count_if(exposure = 'Moderate') * 100.0 / count(*) AS pct_moderate,
+  count_if(exposure = 'Low') * 100.0 / count(*) AS pct_low, count_if(completeness_pct < 90) AS n_below_90_complete,
+  count_if(meets_tir) AS n_meets_tir, count_if(meets_tir) * 100.0 / count(*) AS pct_meets_tir,
+  avg(tir_pct) AS mean_tir, stddev_samp(tir_pct) AS sd_tir FROM e) WHERE n_subjects > 0"""
+
+
+def rank_by_tir(eda: DataFrame) -> DataFrame:
+    """Subjects ranked by time in range, highest first (ties by subject id), with the goal flag.
+
+    Subjects without a time in range (no glucose) rank last.
+    """
+    from cgmspark.operators.sequence import number_rows
+
+    ranked = number_rows(eda, [], [F.col("tir_pct").desc_nulls_last(), F.col("subject_id")], "tir_rank")
+    return ranked.select(F.col("tir_rank").cast("int"), "subject_id", "tir_pct", "meets_tir", "exposure")
+
+
+RANK_BY_TIR_SQL = as_cte(metrics.EDA_SUMMARY_SQL, "e") + """SELECT CAST(row_number() OVER (ORDER BY tir_pct DESC NULLS LAST,
+  subject_id) AS INTEGER) AS tir_rank, subject_id, tir_pct, meets_tir, exposure FROM e"""

@@ -168,6 +168,14 @@ def risk_quadrant(spark: SparkSession, root: str) -> DataFrame:
     return risk.risk_quadrant(patient_summary_table(spark, root))
 
 
+def cohort_attainment(spark: SparkSession, root: str) -> DataFrame:
+    return risk.cohort_attainment(eda_summary_table(spark, root))
+
+
+def rank_by_tir(spark: SparkSession, root: str) -> DataFrame:
+    return risk.rank_by_tir(eda_summary_table(spark, root))
+
+
 def cohort_kpis(spark: SparkSession, root: str) -> DataFrame:
     return risk.cohort_kpis(patient_summary_table(spark, root))
 

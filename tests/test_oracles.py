@@ -41,6 +41,8 @@ CASES = {
     "standardize_features": (q.standardize_features, features.STANDARDIZE_FEATURES_SQL, ["feature"]),
     "cohort_overview": (q.cohort_overview, risk.COHORT_OVERVIEW_SQL, ["n_subjects"]),
     "goal_flags": (q.goal_flags, risk.GOAL_FLAGS_SQL, ["subject_id"]),
+    "cohort_attainment": (q.cohort_attainment, risk.COHORT_ATTAINMENT_SQL, ["n_subjects"]),
+    "rank_by_tir": (q.rank_by_tir, risk.RANK_BY_TIR_SQL, ["tir_rank"]),
     "cohort_means": (q.cohort_means, stats.COHORT_MEANS_SQL, ["metric"]),
     "tier_box": (q.tier_box, stats.TIER_BOX_SQL, ["risk_tier", "metric"]),
     "pearson_matrix": (q.pearson_matrix, stats.PEARSON_MATRIX_SQL, ["a", "b"]),
@@ -62,7 +64,7 @@ def test_odd_tables(spark, data_dir):
     import os
 
     odd = os.path.join(data_dir, "odd")
-    for name in ["ingest_exports", "file_validation", "subject_summary", "hypo_episodes"]:
+    for name in ["ingest_exports", "file_validation", "subject_summary", "hypo_episodes", "rank_by_tir"]:
         build, sql, keys = CASES[name]
         same_rows(build(spark, odd).toPandas(), duck(odd, sql), keys)
 
