@@ -269,3 +269,40 @@ def rank_by_tir(eda: DataFrame) -> DataFrame:
 
 RANK_BY_TIR_SQL = as_cte(metrics.EDA_SUMMARY_SQL, "e") + """SELECT CAST(row_number() OVER (ORDER BY tir_pct DESC NULLS LAST,
   subject_id) AS INTEGER) AS tir_rank, subject_id, tir_pct, meets_tir, exposure FROM e"""
+
+
+# Display labels of the statistical report: risk tier names, and the bands of time in range
+# (below 70 / 70 to 100) and time below 70 mg/dL (below 4 / 4 and over), in percent.
+RISK_LABELS = {"Low": "Low Risk", "Moderate": "Moderate Risk", "High": "High Risk"}
+TIR_BAND_LABELS = ("Below ADA Goal (<70%)", "Meets ADA Goal (>=70%)")
+TBR_BAND_LABELS = ("Safe (<4%)", "Unsafe (>=4%)")
+
+
+def value_labels(patients: DataFrame) -> DataFrame:
+    """Per-subject display labels for the risk tier and the time-in-range and time-below-range bands.
+
+    A missing value, or a tier or percentage outside its label's domain, gets no label (null).
+    """
+    risk_map = F.create_map(*[F.lit(x) for kv in RISK_LABELS.items() for x in kv])
+    tir, tbr = F.col("time_in_range_pct"), F.col("time_below_70_pct")
+    return patients.select(
+        "subject_id",
+        "risk_tier",
+        F.try_element_at(risk_map, F.col("risk_tier")).alias("risk_label"),
+        tir.alias("time_in_range_pct"),
+        F.when(tir < T.tir_goal_pct, TIR_BAND_LABELS[0])
+        .when((tir >= T.tir_goal_pct) & (tir <= 100.0), TIR_BAND_LABELS[1])
+        .alias("tir_band"),
+        tbr.alias("time_below_70_pct"),
+        F.when(tbr < T.tbr_goal_pct, TBR_BAND_LABELS[0]).when(tbr >= T.tbr_goal_pct, TBR_BAND_LABELS[1]).alias("tbr_band"),
+    )
+
+
+VALUE_LABELS_SQL = _P + """SELECT subject_id, risk_tier,
+  CASE risk_tier WHEN 'Low' THEN 'Low Risk' WHEN 'Moderate' THEN 'Moderate Risk' WHEN 'High' THEN 'High Risk' END AS risk_label,
+  time_in_range_pct,
+  CASE WHEN time_in_range_pct < 70 THEN 'Below ADA Goal (<70%)'
+       WHEN time_in_range_pct >= 70 AND time_in_range_pct <= 100 THEN 'Meets ADA Goal (>=70%)' END AS tir_band,
+  time_below_70_pct,
+  CASE WHEN time_below_70_pct < 4 THEN 'Safe (<4%)' WHEN time_below_70_pct >= 4 THEN 'Unsafe (>=4%)' END AS tbr_band
+FROM p"""

@@ -172,6 +172,10 @@ def cohort_attainment(spark: SparkSession, root: str) -> DataFrame:
     return risk.cohort_attainment(eda_summary_table(spark, root))
 
 
+def value_labels(spark: SparkSession, root: str) -> DataFrame:
+    return risk.value_labels(patient_summary_table(spark, root))
+
+
 def rank_by_tir(spark: SparkSession, root: str) -> DataFrame:
     return risk.rank_by_tir(eda_summary_table(spark, root))
 

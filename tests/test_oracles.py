@@ -43,6 +43,7 @@ CASES = {
     "goal_flags": (q.goal_flags, risk.GOAL_FLAGS_SQL, ["subject_id"]),
     "cohort_attainment": (q.cohort_attainment, risk.COHORT_ATTAINMENT_SQL, ["n_subjects"]),
     "rank_by_tir": (q.rank_by_tir, risk.RANK_BY_TIR_SQL, ["tir_rank"]),
+    "value_labels": (q.value_labels, risk.VALUE_LABELS_SQL, ["subject_id"]),
     "cohort_means": (q.cohort_means, stats.COHORT_MEANS_SQL, ["metric"]),
     "tier_box": (q.tier_box, stats.TIER_BOX_SQL, ["risk_tier", "metric"]),
     "pearson_matrix": (q.pearson_matrix, stats.PEARSON_MATRIX_SQL, ["a", "b"]),
