@@ -234,3 +234,51 @@ SELECT count(*) AS n_episodes, count(*) FILTER (WHERE severe) AS n_severe,
        100.0 * count(*) FILTER (WHERE severe) / nullif(count(*), 0) AS pct_severe,
        quantile_cont(duration_min::DOUBLE, 0.5) AS median_duration_min FROM ep"""
 )
+
+
+def episode_duration_histogram(episodes_split: DataFrame, n_bins: int = 20) -> DataFrame:
+    """Equal-width histogram of episode durations from the shortest to the longest; empty bins give n = 0.
+
+    Bin k holds [lo + (k-1) w, lo + k w); the last bin also holds the longest
+    episode.  When every episode has the same duration d the range is
+    [d - 0.5, d + 0.5].  No rows when there are no episodes.
+    """
+    counts = episodes_split.groupBy(F.col("duration_min").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    raw = counts.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi")).where(F.col("_lo").isNotNull())
+    same = F.col("_lo") == F.col("_hi")
+    bounds = raw.select(
+        F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
+        F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
+    )
+    span = F.col("hi") - F.col("lo")
+    k = F.least(F.floor((F.col("v") - F.col("lo")) * float(n_bins) / span) + 1, F.lit(n_bins)).cast("int")
+    binned = counts.crossJoin(F.broadcast(bounds)).groupBy(k.alias("bin")).agg(F.sum("c").cast("bigint").alias("n"))
+    grid = (
+        episodes_split.sparkSession.range(1, n_bins + 1)
+        .select(F.col("id").cast("int").alias("bin"))
+        .crossJoin(F.broadcast(bounds))
+    )
+    width = span / float(n_bins)
+    return grid.join(binned, "bin", "left").select(
+        "bin",
+        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
+        (F.col("lo") + F.col("bin") * width).alias("bin_high"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+    )
+
+
+def episode_duration_histogram_sql(n_bins: int = 20) -> str:
+    return (
+        HYPO_EPISODES_SPLIT_SQL.replace("\nSELECT o.subject_id, o.onset_seq,", "\n, ep AS (SELECT o.subject_id, o.onset_seq,", 1)
+        + f"""),
+b0 AS (SELECT min(duration_min)::DOUBLE AS lo0, max(duration_min)::DOUBLE AS hi0 FROM ep HAVING count(*) > 0),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+c AS (SELECT least(CAST(floor((duration_min - b.lo) * {n_bins}.0 / (b.hi - b.lo)) AS BIGINT) + 1, {n_bins}) AS bin,
+             count(*) AS n FROM ep, b GROUP BY ALL)
+SELECT CAST(k.bin AS INTEGER) AS bin, b.lo + (k.bin - 1) * (b.hi - b.lo) / {n_bins}.0 AS bin_low,
+       b.lo + k.bin * (b.hi - b.lo) / {n_bins}.0 AS bin_high, coalesce(c.n, 0) AS n
+FROM (SELECT range AS bin FROM range(1, {n_bins + 1})) k CROSS JOIN b LEFT JOIN c ON c.bin = k.bin"""
+    )
+
+
+EPISODE_DURATION_HISTOGRAM_SQL = episode_duration_histogram_sql()

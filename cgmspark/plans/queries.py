@@ -207,6 +207,10 @@ def episodes_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return episodes.episodes_by_hour(hypo_episodes_table(spark, root))
 
 
+def episode_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.episode_duration_histogram(episodes.hypo_episodes_split(_r(spark, root)))
+
+
 def episode_stats(spark: SparkSession, root: str) -> DataFrame:
     return episodes.episode_stats(episodes.hypo_episodes_split(_r(spark, root)))
 

@@ -30,6 +30,7 @@ CASES = {
     "hypo_episodes": (q.hypo_episodes, episodes.HYPO_EPISODES_SQL, ["subject_id", "onset_seq"]),
     "hypo_episodes_split": (q.hypo_episodes_split, episodes.HYPO_EPISODES_SPLIT_SQL, ["subject_id", "onset_seq"]),
     "episode_stats": (q.episode_stats, episodes.EPISODE_STATS_SQL, ["n_episodes"]),
+    "episode_duration_histogram": (q.episode_duration_histogram, episodes.EPISODE_DURATION_HISTOGRAM_SQL, ["bin"]),
     "weekday_box": (q.weekday_box, profiles.WEEKDAY_BOX_SQL, ["weekday_no"]),
     "glucose_profile": (q.glucose_profile, profiles.GLUCOSE_PROFILE_SQL, ["bin"]),
     "glucose_histogram": (q.glucose_histogram, profiles.GLUCOSE_HISTOGRAM_SQL, ["bin"]),
