@@ -37,27 +37,22 @@ def parse_number(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' or 'MM/dd/yyyy HH:mm' to a wall-clock timestamp.
 
-    Built from the regex parts with ``try_make_timestamp_ntz`` so that impossible dates
-    give null and the session time zone plays no part.
+    One pattern test per layout; the fields then sit at fixed positions and are
+    cut out with ``substring``.  ``try_make_timestamp_ntz`` turns impossible
+    dates into null, and the session time zone plays no part.
     """
     t = F.trim(_col(c))
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
     iso = F.when(
-        t.rlike(_TS_ISO) & (part(_TS_ISO, 6) < 60),
-        F.try_make_timestamp_ntz(
-            part(_TS_ISO, 1), part(_TS_ISO, 2), part(_TS_ISO, 3),
-            part(_TS_ISO, 4), part(_TS_ISO, 5), part(_TS_ISO, 6),
-        ),
+        t.rlike(_TS_ISO) & (part(18, 2) < 60),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
     us = F.when(
         t.rlike(_TS_US),
-        F.try_make_timestamp_ntz(
-            part(_TS_US, 3), part(_TS_US, 1), part(_TS_US, 2),
-            part(_TS_US, 4), part(_TS_US, 5), F.lit(0),
-        ),
+        F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
     return F.coalesce(iso, us)
 
