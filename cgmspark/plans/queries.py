@@ -313,6 +313,18 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.classification_report(_hypo(spark, root)[1].select("model", "tn", "fp", "fn", "tp"))
 
 
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    fitted, report = _hypo(spark, root)
+    split = features.subject_split(onset_training_table(spark, root))
+    params = {
+        "n_trees": fitted.forest.getNumTrees,
+        "max_depth": fitted.forest.getOrDefault("maxDepth"),
+        "threshold": 0.5,
+        "class_weight": "balanced",
+    }
+    return models.model_comparison(report, split, params)
+
+
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.roc_curve(_hypo(spark, root)[0].scored)
 

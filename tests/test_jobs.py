@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cgmspark.functions import distributions as dist
-from cgmspark.operators import evaluation, stats
+from cgmspark.operators import evaluation, models, stats
 from cgmspark.plans import jobs
 from cgmspark.plans import queries as q
 from cgmspark.sources.exports import read_exports
@@ -118,3 +118,9 @@ def test_models_beat_chance_on_a_planted_signal(spark, small, tmp_out):
     saved = spark.read.json(os.path.join(tmp_out, "report")).first()
     assert saved.best_model in {"logistic", "random_forest"}
     json.loads(saved.params)
+    best = models.model_comparison(report, q.subject_split(spark, small), {"n_trees": 10}).collect()
+    assert len(best) == 1 and best[0].best_model == saved.best_model
+    assert best[0].n_train_subjects + best[0].n_test_subjects == len(split)
+    assert best[0].first_test_subject == min(r.subject_id for r in split if r.role == "test")
+    assert best[0].n_test_rows == rows[0].n_test_rows
+    assert json.loads(best[0].params) == {"n_trees": 10}
