@@ -324,7 +324,10 @@ def glucose_forecast_job(spark: SparkSession, windows: DataFrame, out: str) -> D
 
 def what_if_job(spark: SparkSession, readings: DataFrame, scenarios: DataFrame, out: str, horizon: int = 24,
                 max_iter: int = 200) -> DataFrame:
-    """Train the response model on all subjects, save it, and replay each subject's largest meal under each scenario."""
+    """Train the response model on all subjects, save it, and replay each subject's largest meal under each scenario.
+
+    The simulated paths are written under ``out/trajectories``; the per-scenario outcomes are returned.
+    """
     resp = materialize(features.response_features(readings))
     model = models.fit_response_model(resp, max_iter=max_iter)
     model.write().save(_path(out, "response_model"))
@@ -332,7 +335,9 @@ def what_if_job(spark: SparkSession, readings: DataFrame, scenarios: DataFrame,
     for row in invalid.limit(100).collect():
         log.warning("scenario %s (%s) skipped: %s", row.scenario_id, row.label, row.problem)
     anchors = features.largest_meal(readings, horizon)
-    return models.simulate_scenarios(resp, anchors, metrics.valid_scenarios(scenarios), model, horizon)
+    paths = models.simulate_trajectories(resp, anchors, metrics.valid_scenarios(scenarios), model, horizon)
+    paths.write.mode("errorifexists").parquet(_path(out, "trajectories"))
+    return models.scenario_outcomes(spark.read.parquet(_path(out, "trajectories")))
 
 
 # ---------------------------------------------------------------------------

@@ -362,9 +362,21 @@ def glucose_forecast(spark: SparkSession, root: str) -> DataFrame:
     return jobs.glucose_forecast_job(spark, features.forecast_windows(_r(spark, root)), out)
 
 
+def _what_if(spark: SparkSession, root: str):
+    def build():
+        out = jobs.new_output_dir(spark, "what-if")
+        return out, jobs.what_if_job(spark, _r(spark, root), catalog.table(spark, root, "scenarios"), out)
+
+    return catalog.memo(spark, root, "what_if", build)
+
+
 def what_if_simulation(spark: SparkSession, root: str) -> DataFrame:
-    out = jobs.new_output_dir(spark, "what-if")
-    return jobs.what_if_job(spark, _r(spark, root), catalog.table(spark, root, "scenarios"), out)
+    return _what_if(spark, root)[1]
+
+
+def scenario_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    out = _what_if(spark, root)[0]
+    return models.trajectory_steps(spark.read.parquet(f"{out.rstrip('/')}/trajectories"))
 
 
 # --- text, retrieval and FHIR ----------------------------------------------------

@@ -6,6 +6,7 @@ import json
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,20 @@ def test_models_beat_chance_on_a_planted_signal(spark, small, tmp_out):
     assert best[0].first_test_subject == min(r.subject_id for r in split if r.role == "test")
     assert best[0].n_test_rows == rows[0].n_test_rows
     assert json.loads(best[0].params) == {"n_trees": 10}
+
+
+def test_what_if_trajectories_agree_with_outcomes(spark, small, tmp_out):
+    readings = q.ingest_exports(spark, small)
+    scenarios = spark.read.parquet(os.path.join(small, "scenarios.parquet"))
+    outcomes = jobs.what_if_job(spark, readings, scenarios, tmp_out, horizon=12, max_iter=5).toPandas()
+    steps = models.trajectory_steps(spark.read.parquet(os.path.join(tmp_out, "trajectories"))).toPandas()
+    per_path = steps.groupby(["subject_id", "scenario_id"])
+    assert (per_path.size() == 13).all()
+    first = steps[steps.step == 0]
+    assert (first.simulated_glucose == first.observed_glucose).all()
+    assert steps[steps.step == 12].observed_glucose.isna().all()
+    assert steps.simulated_glucose.between(40, 360).all()
+    tir = per_path.simulated_glucose.apply(lambda s: ((s >= 70) & (s <= 180)).mean() * 100).rename("tir").reset_index()
+    check = outcomes.merge(tir, on=["subject_id", "scenario_id"])
+    assert len(check) == len(outcomes) > 0
+    assert np.allclose(check.scenario_tir, check.tir)
