@@ -9,6 +9,7 @@ statistics start from (the patient summary) are shared the same way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cgmspark.operators import attributions, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
 from cgmspark.operators import readings as readings_ops
@@ -357,6 +358,23 @@ def attribution_ranking(spark: SparkSession, root: str) -> DataFrame:
     return attributions.attribution_ranking(feature_attributions_table(spark, root))
 
 
+def forecast_split_table(spark: SparkSession, root: str) -> DataFrame:
+    def build() -> DataFrame:
+        return models.forecast_split(features.forecast_windows(_r(spark, root)))
+
+    return catalog.cached(spark, root, "forecast_split", build)
+
+
+def forecast_split(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_split_table(spark, root).select(
+        "subject_id", "t", F.when(F.col("is_test"), "test").otherwise("train").alias("role")
+    )
+
+
+def forecast_normalisation(spark: SparkSession, root: str) -> DataFrame:
+    return models.forecast_normalisation(forecast_split_table(spark, root))
+
+
 def glucose_forecast(spark: SparkSession, root: str) -> DataFrame:
     out = jobs.new_output_dir(spark, "glucose-forecast")
     return jobs.glucose_forecast_job(spark, features.forecast_windows(_r(spark, root)), out)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cgmspark.functions import distributions as dist
-from cgmspark.operators import evaluation, models, stats
+from cgmspark.operators import evaluation, features, models, stats
 from cgmspark.plans import jobs
 from cgmspark.plans import queries as q
 from cgmspark.sources.exports import read_exports
@@ -142,3 +142,19 @@ def test_what_if_trajectories_agree_with_outcomes(spark, small, tmp_out):
     check = outcomes.merge(tir, on=["subject_id", "scenario_id"])
     assert len(check) == len(outcomes) > 0
     assert np.allclose(check.scenario_tir, check.tir)
+
+
+def test_forecast_split_and_normalisation(spark, small):
+    split = q.forecast_split_table(spark, small)
+    pdf = split.toPandas()
+    n = len(pdf)
+    assert n > 0 and pdf.is_test.sum() == n - int(n * 0.8)
+    assert not pdf.duplicated(["subject_id", "t"]).any()
+    cells = np.array([cell for row in pdf[~pdf.is_test].inputs for cell in row], dtype=float)
+    got = q.forecast_normalisation(spark, small).toPandas().sort_values("channel")
+    assert np.allclose(got["mean"], cells.mean(axis=0))
+    assert np.allclose(got["sd"], cells.std(axis=0))
+    again = models.forecast_split(features.forecast_windows(q.ingest_exports(spark, small))).toPandas()
+    assert set(map(tuple, again[again.is_test][["subject_id", "t"]].values)) == set(
+        map(tuple, pdf[pdf.is_test][["subject_id", "t"]].values)
+    )
