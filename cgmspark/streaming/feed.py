@@ -23,12 +23,14 @@ across stops and restarts.  Final answers are views over the stores.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from cgmspark.constants import THRESHOLDS
 from cgmspark.functions.columns import count_if
+from cgmspark.operators.sizing import MAX_BROADCAST_ROWS
 
 FEED_SCHEMA = Ty.StructType(
     [
@@ -76,6 +78,13 @@ class FeedStores:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._held: list[DataFrame] = []
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """``df`` persisted for this micro-batch and marked for broadcast when its row count is within the bound."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept
 
     def _read(self, name: str, schema: str) -> DataFrame:
         path = _p(self.root, name)
@@ -106,7 +115,7 @@ class FeedStores:
         earlier = (
             self.messages(before_batch=batch_id)
             .where(F.col("msg_id").between(lo, hi))
-            .join(F.broadcast(ids), "msg_id", "left_semi")
+            .join(self._small(ids), "msg_id", "left_semi")
             .select("msg_id")
         )
         new = distinct.join(earlier, "msg_id", "left_anti").persist()
@@ -115,6 +124,9 @@ class FeedStores:
         self._alerts(new, batch_id)
         new.unpersist()
         batch.unpersist()
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     def _kept(self, df: DataFrame) -> DataFrame:
         return df.where((F.col("status") == "ok") & F.col("subject_id").isNotNull())
@@ -128,7 +140,7 @@ class FeedStores:
             & (F.col("reading_at") >= F.lit(first).cast("timestamp_ntz"))
         )
         w = msgs.withColumn("window_start", F.date_trunc("hour", "reading_at")).join(
-            F.broadcast(touched), ["subject_id", "window_start"], "left_semi"
+            self._small(touched), ["subject_id", "window_start"], "left_semi"
         )
         g = F.col("glucose_mgdl")
         n = F.count(F.lit(1))
@@ -149,13 +161,13 @@ class FeedStores:
 
     def _alerts(self, new: DataFrame, batch_id: int) -> None:
         key = F.struct("reading_at", "msg_id")
-        starts = self._kept(new).groupBy("subject_id").agg(F.min(key).alias("from_key"))
-        msgs = self._kept(self.messages()).join(F.broadcast(starts), "subject_id")
+        starts = self._small(self._kept(new).groupBy("subject_id").agg(F.min(key).alias("from_key")))
+        msgs = self._kept(self.messages()).join(starts, "subject_id")
         before = msgs.where(key < F.col("from_key")).groupBy("subject_id").agg(
             F.max_by(F.struct("reading_at", "msg_id", "glucose_mgdl", "received_at"), key).alias("r")
         ).select("subject_id", "r.*")
         after = msgs.where(key >= F.col("from_key")).select("subject_id", "reading_at", "msg_id", "glucose_mgdl", "received_at")
-        rows = after.unionByName(before).join(F.broadcast(starts), "subject_id")
+        rows = after.unionByName(before).join(starts, "subject_id")
         w = Window.partitionBy("subject_id").orderBy("reading_at", "msg_id")
         g = F.col("glucose_mgdl")
         onsets = rows.withColumn("_prev", F.lag(g).over(w)).where(
