@@ -117,10 +117,12 @@ FROM r WHERE cgm IS NOT NULL AND ts IS NOT NULL"""
 )
 
 
-def subject_panel(readings: DataFrame, subjects: Iterable[int]) -> DataFrame:
-    """Time-series rows for the listed subjects with numbered zone labels for ordered display."""
-    ids = sorted({int(s) for s in subjects})
-    ts = timeseries_extract(readings.where(F.col("subject_id").isin(ids)))
+def subject_panel(readings: DataFrame, subjects: Iterable[int] | None = None) -> DataFrame:
+    """Time-series rows for the listed subjects (every subject when none are listed), with numbered zone labels
+    for ordered display."""
+    if subjects is not None:
+        readings = readings.where(F.col("subject_id").isin(sorted({int(s) for s in subjects})))
+    ts = timeseries_extract(readings)
     zone_no = clinical_zone_no("glucose")
     return ts.select(
         "file_id",
@@ -133,11 +135,11 @@ def subject_panel(readings: DataFrame, subjects: Iterable[int]) -> DataFrame:
     )
 
 
-def subject_panel_sql(subjects: Iterable[int]) -> str:
-    ids = ", ".join(str(int(s)) for s in sorted(set(subjects)))
+def subject_panel_sql(subjects: Iterable[int] | None = None) -> str:
+    chosen = "" if subjects is None else " AND subject_id IN (" + ", ".join(str(int(s)) for s in sorted(set(subjects))) + ")"
     zone_no = """CASE WHEN cgm < 54 THEN 1 WHEN cgm < 70 THEN 2 WHEN cgm <= 180 THEN 3 WHEN cgm <= 250 THEN 4 ELSE 5 END"""
     return readings_cte(
         f"""SELECT file_id, line_no, subject_id, ts AS datetime, cgm AS glucose, {zone_no} AS zone_no,
        CAST({zone_no} AS VARCHAR) || '. ' || {_LABEL} AS zone_display
-FROM r WHERE cgm IS NOT NULL AND ts IS NOT NULL AND subject_id IN ({ids})"""
+FROM r WHERE cgm IS NOT NULL AND ts IS NOT NULL{chosen}"""
     )

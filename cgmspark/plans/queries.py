@@ -139,11 +139,9 @@ def timeseries_extract(spark: SparkSession, root: str) -> DataFrame:
     return readings_ops.timeseries_extract(_r(spark, root))
 
 
-PANEL_SUBJECTS = (1, 2, 3, 4, 5, 6)
-
-
 def subject_panel(spark: SparkSession, root: str) -> DataFrame:
-    return readings_ops.subject_panel(_r(spark, root), PANEL_SUBJECTS)
+    """The panel for the whole cohort; pass a subject list to ``readings.subject_panel`` for a selection."""
+    return readings_ops.subject_panel(_r(spark, root))
 
 
 # --- risk and cohort roll-ups ------------------------------------------------

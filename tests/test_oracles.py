@@ -27,6 +27,7 @@ CASES = {
     "zone_distribution": (q.zone_distribution, metrics.ZONE_DISTRIBUTION_SQL, ["subject_id", "zone"]),
     "reading_zones": (q.reading_zones, readings.READING_ZONES_SQL, ["file_id", "line_no"]),
     "therapy_events": (q.therapy_events, readings.THERAPY_EVENTS_SQL, ["file_id", "line_no", "event_kind"]),
+    "subject_panel": (q.subject_panel, readings.subject_panel_sql(), ["file_id", "line_no"]),
     "hypo_episodes": (q.hypo_episodes, episodes.HYPO_EPISODES_SQL, ["subject_id", "onset_seq"]),
     "hypo_episodes_split": (q.hypo_episodes_split, episodes.HYPO_EPISODES_SPLIT_SQL, ["subject_id", "onset_seq"]),
     "episode_stats": (q.episode_stats, episodes.EPISODE_STATS_SQL, ["n_episodes"]),
@@ -82,3 +83,8 @@ def test_feed_views(spark, small):
         q.stream_feed_quality(spark, small).toPandas(), duck(small, feed.STREAM_FEED_QUALITY_SQL),
         ["device_serial", "day"],
     )
+
+
+def test_subject_panel_selection(spark, small):
+    got = readings.subject_panel(q.ingest_exports(spark, small), [2, 1, 2]).toPandas()
+    same_rows(got, duck(small, readings.subject_panel_sql([1, 2])), ["file_id", "line_no"])
