@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cgmspark.llm.text import ASCII_SPACES, as_struct, ascii_lower, digest, from_struct
+from cgmspark.operators.sizing import materialize
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
+SALTS = 32
 
 
 def line_key(line: Column) -> Column:
@@ -22,7 +24,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     Lines are exploded and hashed, distinct documents are counted per hash, and the positions of lines over the
     threshold go back to their documents, which are put together again from the runs of lines between them. Only
     hashes and positions are shuffled for the counts; a line that a third of all documents share is counted by
-    partial sums.
+    partial sums and finds its documents in ``SALTS`` parts.
 
     Returns the columns of ``docs`` with the new ``text``, then ``n_lines`` (before dropping) and ``n_dropped``,
     which replace input columns of the same name. A null or empty text is one empty line; keys shorter than
@@ -31,7 +33,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = as_struct(docs).withColumn("doc_key", digest(F.col("row.doc_id"), F.col("row.text")))
-    lines = (
+    lines = materialize(
         rows.select("doc_key", F.col("row.doc_id").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
         .withColumn("key", line_key(F.col("line")))
         .where(F.char_length("key") >= max(min_chars, 1))
@@ -45,8 +47,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
         .where(F.col("documents") >= min_documents)
         .select("line_hash")
     )
+    salts = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dropped = (
-        lines.join(shared, "line_hash")
+        lines.withColumn("salt", F.pmod(F.xxhash64("doc_key"), F.lit(SALTS)).cast("int"))
+        .join(salts, ["line_hash", "salt"])
         .groupBy("doc_key")
         .agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
     )

@@ -2,14 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cgmspark.llm.language_id import fit_language_model, identify_language
 from cgmspark.llm.line_dedup import drop_shared_lines
+from cgmspark.llm.near_dedup import link_near_duplicates
+from cgmspark.llm.packing import pack_documents
+from cgmspark.llm.toxicity import fit_toxicity_model, score_toxicity
 from cgmspark.sources.tables import read_table
 
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def held_out() -> Column:
+    """One document in four, by a checksum of its id, that no model of these jobs learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to, at a similarity of 0.85."""
+    return link_near_duplicates(read_table(spark, sf_dir, "documents"), threshold=0.85)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, with labels learned from three quarters of them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(docs.where(~held_out()), read_table(spark, sf_dir, "labels"))
+    return score_toxicity(docs, model, threshold=0.3).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").cast("int").alias("predicted")
+    )
+
 
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents share them, with a digest of what stays."""
     cleaned = drop_shared_lines(read_table(spark, sf_dir, "documents"), min_documents=10, min_chars=1)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_language_model(docs.where(~held_out()))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
