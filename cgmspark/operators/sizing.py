@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cgmspark.sources.tables import checkpoint_dir
+from cgmspark.sources.tables import ensure_checkpoint_dir
 
 # Largest lookup table (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -25,21 +25,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` so later queries reuse it.
+    """Write ``df`` to the session's shared checkpoint folder once and cut its lineage there.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder when one
-    is configured (it survives lost executors); otherwise persists to memory and
-    disk, which Spark recomputes from lineage if blocks are lost.
+    Later steps reread the files, so positions and samples drawn by one task stay as they are when an executor is
+    lost. A local session without a checkpoint folder gets one of its own; a cluster session must name a shared one.
     """
-    shared = checkpoint_dir(df.sparkSession)
-    if shared:
-        sc = df.sparkSession.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(shared)
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = kept.checkpoint(eager=True)
-        kept.unpersist(blocking=False)
-        return out
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

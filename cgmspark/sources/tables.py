@@ -22,17 +22,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session that names none gets a new temporary folder."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cgmspark-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty output folder for one run of a job.
-
-    It lives under the session's shared ``spark.checkpoint.dir`` so every
-    executor can reach it.  Only a local-mode session without that setting
-    falls back to a fresh local temporary folder.
-    """
-    base = checkpoint_dir(spark)
-    if base:
-        return f"{base.rstrip('/')}/cgmspark-{name}-{uuid.uuid4().hex}"
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"cgmspark-{name}-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write output")
+    """A new, empty output folder for one run of a job, below the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/cgmspark-{name}-{uuid.uuid4().hex}"
