@@ -8,6 +8,7 @@ heaviest clause, so a word counts only in the pattern that it stands in.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -79,12 +80,26 @@ def clause_pattern(classes: list[str]) -> str:
     return ("insults" if tally > 1 else harm) + "".join(marks)
 
 
-def text_patterns(text: str | None, classes: WordClasses) -> set[str]:
+class HarmfulTokens(dict):
+    """Whether a space-separated token holds an insult or a threat; most texts need no more than this."""
+
+    def __init__(self, classes: WordClasses):
+        super().__init__()
+        self.classes = classes
+
+    def __missing__(self, token: str) -> bool:
+        if len(self) > 500_000:
+            self.clear()
+        self[token] = found = any(self.classes[w] in ("I", "H") for w in _WORD.findall(token))
+        return found
+
+
+def text_patterns(text: str | None, tokens: HarmfulTokens) -> set[str]:
     """Patterns of all clauses of a whole text; texts without a harmful word have none."""
     low = (text or "").lower()
-    if not {"I", "H"} & set(map(classes.__getitem__, _WORD.findall(low))):
+    if not any(map(tokens.__getitem__, low.split())):
         return set()
-    found = {clause_pattern([classes[w] for w in _WORD.findall(clause)]) for clause in _CLAUSE.split(low)}
+    found = {clause_pattern([tokens.classes[w] for w in _WORD.findall(clause)]) for clause in _CLAUSE.split(low)}
     return found - {NONE}
 
 
@@ -95,88 +110,100 @@ class ToxicityModel:
     insults: frozenset[str]
     weights: dict[str, float]
 
-    def score(self, text: str | None, classes: WordClasses) -> float:
-        harm = text_patterns(text, classes)
+    def score(self, text: str | None, tokens: HarmfulTokens) -> float:
+        harm = text_patterns(text, tokens)
         return max((self.weights.get(p, self.weights["harm"]) for p in harm), default=self.weights[NONE])
 
 
-def _count(rows: DataFrame, of_text) -> DataFrame:
-    """Documents, toxic documents and toxic contexts of each key; ``of_text`` lists a text's (key, context) pairs."""
+def _count(rows: DataFrame, keys_of) -> DataFrame:
+    """``key``, ``toxic`` and ``n``: in how many toxic and other texts each key of ``keys_of(text)`` occurs."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        seen: tuple[Counter, Counter] = Counter(), Counter()
+
+        def flush() -> pd.DataFrame:
+            out = [(k, toxic, n) for toxic in (0, 1) for k, n in seen[toxic].items()]
+            for part in seen:
+                part.clear()
+            return pd.DataFrame(out, columns=["key", "toxic", "n"])
+
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen.update((*pair, int(toxic)) for pair in of_text(text))
-                if len(seen) > 300_000:
-                    yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["key", "context", "toxic", "n"])
-                    seen.clear()
-        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["key", "context", "toxic", "n"])
+                seen[int(toxic == 1)].update(keys_of((text or "").lower()))
+                if len(seen[0]) + len(seen[1]) > 500_000:
+                    yield flush()
+        yield flush()
+
+    return rows.mapInPandas(run, "key string, toxic int, n long").groupBy("key", "toxic").agg(F.sum("n").alias("n"))
+
+
+def _stem_counts(tokens: DataFrame) -> DataFrame:
+    """Toxic and other occurrences of every word stem, from those of whole tokens."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for token, toxic, n in zip(batch["key"], batch["toxic"], batch["n"]):
+                for word in _WORD.findall(token):
+                    for stem in stems(word):
+                        seen[stem, toxic] += n
+            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["key", "toxic", "n"])
+
+    found = tokens.mapInPandas(run, "key string, toxic int, n long")
+    return found.groupBy("key").agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("n")
+    )
 
-    return rows.mapInPandas(run, "key string, context long, toxic int, n long")
+
+def _by_chance(k: int, n: int, base: float) -> float:
+    """An upper bound for the chance that at least ``k`` of ``n`` draws are toxic."""
+    return math.exp(min(0.0, math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(base)))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Learn stems and pattern weights from at most about ``max_rows`` labelled documents, drawn by a hash.
+    """Learn stems and pattern weights from about ``max_rows`` labelled documents at most, drawn by a hash.
 
-    A stem is an insult when it marks toxic documents with a lower confidence bound over one half, and stands beside
-    at least three different words there, so that copies of one toxic text do not make all its words insults. Stems
-    must occur in a share ``MIN_SHARE`` of the toxic documents, which bounds their number for any corpus. Rows with a
-    null label are not used; without labels every score is 0.
+    A word stem is an insult when nine in ten of its occurrences are in toxic documents, less than one such stem in
+    all is expected by chance, and it follows many different words there, so that copies of one toxic text do not
+    make all its words insults. Stems must occur in a share ``MIN_SHARE`` of the toxic documents, which bounds their
+    number for any corpus. Rows with a null label are not used; without toxic rows every score is 0.
     """
-    labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").alias("toxic"))
+    labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     total = labels.count()
     if total > max_rows:
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(max_rows / total * (1 << 30)))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    rows = materialize(texts.join(broadcast_if_small(labels), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
+    rows = materialize(texts.join(broadcast_if_small(labels), "doc_id").select("text", "toxic"))
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    toxic, size = totals.get(1, 0), sum(totals.values())
     if not toxic:
         return ToxicityModel(frozenset(), {NONE: 0.0, "harm": 0.0})
-    least = max(4, MIN_SHARE * toxic)
-
-    def all_stems(text):
-        return {(s, 0) for w in set(_WORD.findall((text or "").lower())) for s in stems(w)}
-
-    common = _count(rows.where("toxic = 1"), all_stems).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    hits = {r["key"]: r["n"] for r in common.collect()}
-
-    def known_stems(text):
-        return {(s, 0) for w in set(_WORD.findall((text or "").lower())) for s in stems(w) if s in hits}
-
-    elsewhere = _count(rows.where("toxic = 0"), known_stems).groupBy("key").agg(F.sum("n").alias("n")).collect()
-    other = {r["key"]: r["n"] for r in elsewhere}
-
-    def lower_bound(k: int, n: int, z: float = 2.0) -> float:
-        p = k / n
-        return (p + z * z / 2 / n - z * (p * (1 - p) / n + z * z / 4 / n / n) ** 0.5) / (1 + z * z / n)
-
-    marked = frozenset(s for s, n in hits.items() if lower_bound(n, n + other.get(s, 0)) >= 0.5)
-
-    def contexts(text):
-        words = _WORD.findall((text or "").lower())
-        beside = zip(words, ["", *words[:-1]])
-        return {(s, sum(map(ord, b)) * 31 + len(b)) for w, b in beside for s in stems(w) if s in marked}
-
-    varied = (
-        _count(rows.where("toxic = 1"), contexts).groupBy("key").agg(F.count_distinct("context").alias("n")).where("n >= 3")
+    base = toxic / size
+    counted = materialize(
+        _stem_counts(_count(rows, lambda low: set(low.split()))).where(F.col("toxic") >= max(3, MIN_SHARE * toxic))
     )
-    insults = frozenset(r["key"] for r in varied.collect())
-
-    classes = WordClasses(insults)
-
-    def patterns(text):
-        return {(p, 0) for p in text_patterns(text, classes)} or {(NONE, 0)}
-
-    table: dict[str, list[int]] = {}
-    for r in _count(rows, patterns).groupBy("key", "toxic").agg(F.sum("n").alias("n")).collect():
-        table.setdefault(r["key"], [0, 0])[int(r["toxic"] == 1)] += r["n"]
-    base = toxic / (toxic + clean)
+    tried = counted.count()
+    marked = {
+        r["key"]: r["toxic"]
+        for r in counted.where("toxic >= 0.9 * n").collect()
+        if tried * _by_chance(r["toxic"], r["n"], base) < 1
+    }
+
+    def contexts(low: str) -> set[str]:
+        tokens = low.split()
+        beside = zip(tokens, ["", *tokens])
+        return {f"{s} {b}" for t, b in beside for w in _WORD.findall(t) for s in stems(w) if s in marked}
+
+    varied = _count(rows.where("toxic = 1"), contexts).groupBy(F.substring_index("key", " ", 1).alias("stem")).count()
+    insults = frozenset(r["stem"] for r in varied.collect() if r["count"] >= max(3, marked[r["stem"]] / 4))
+    harmful = HarmfulTokens(WordClasses(insults))
+    table: dict[str, list[int]] = {NONE: [0, 0]}
+    for r in _count(rows, lambda low: text_patterns(low, harmful) or {NONE}).collect():
+        table.setdefault(r["key"], [0, 0])[r["toxic"]] += r["n"]
     harm = [sum(v[i] for k, v in table.items() if k != NONE) for i in (0, 1)]
     usual = (harm[1] + 2 * base) / (sum(harm) + 2)
     weights = {k: (v[1] + 4 * (base if k == NONE else usual)) / (sum(v) + 4) for k, v in table.items()}
-    return ToxicityModel(insults, {NONE: base, "harm": usual} | weights)
+    return ToxicityModel(insults, weights | {"harm": usual})
 
 
 def toxicity_score(model: ToxicityModel, text: Column, spark) -> Column:
@@ -186,9 +213,9 @@ def toxicity_score(model: ToxicityModel, text: Column, spark) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = shared.value
-        classes = WordClasses(known.insults)
+        tokens = HarmfulTokens(WordClasses(known.insults))
         for texts in batches:
-            yield pd.Series([known.score(t, classes) for t in texts], dtype="float64")
+            yield pd.Series([known.score(t, tokens) for t in texts], dtype="float64")
 
     return score(text)
 
