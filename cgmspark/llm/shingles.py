@@ -32,7 +32,8 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
-def _hash_words(raw: bytes) -> np.ndarray:
+def hash_words(raw: bytes) -> np.ndarray:
+    """One 64-bit hash for each run of bytes between ASCII white space."""
     b = np.frombuffer(raw, np.uint8)
     word = np.concatenate(([False], ~_SPACE[b], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
@@ -49,13 +50,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     """
     raw = (text or "").encode("utf-8", "replace").lower()
     if len(raw) <= CHUNK:
-        return _hash_words(raw)
+        return hash_words(raw)
     parts, at = [], 0
     while at < len(raw):
         end = min(len(raw), at + CHUNK)
         while end < len(raw) and not _SPACE[raw[end]]:
             end += 1
-        parts.append(_hash_words(raw[at:end]))
+        parts.append(hash_words(raw[at:end]))
         at = end
     return np.concatenate(parts)
 
