@@ -5,7 +5,7 @@ compared. Classes that share a MinHash band form families. Inside a family, sign
 each batch a pair is dropped once the posterior probability that its similarity reaches the threshold falls below
 the chosen miss probability. Pairs that survive are confirmed on their full shingle sets, most similar first, and
 only while their documents are not linked yet, so a family of thousands of copies costs few set comparisons and gives
-no more links than documents. Large families are split into blocks: each block is linked by itself, and then only
+one link per document. Large families are split into blocks: each block is linked by itself, and then only
 documents outside the family's largest component are compared with the other blocks.
 """
 
@@ -29,7 +29,8 @@ THRESHOLD = 0.8
 MISS = 1e-5
 BAND_ROWS = 5
 BATCH = 16
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 4096
+STRIP = 64
 BLOCK_SHINGLES = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**31, 4096, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -77,10 +78,11 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
 
 
 def link_members(part: pd.DataFrame, threshold: float, miss: float) -> list[tuple[int, int]]:
-    """Links that join the members of one block as far as their similarity allows.
+    """Each member of one block with the smallest member that links lead to.
 
     Members with side 0 are compared with each other; where the block has members of side 1, each of side 0 is
-    compared with each of side 1. Members that carry the same label are linked already.
+    compared with each of side 1. Members that carry the same label are linked already. Rows are taken in strips, and
+    pairs that earlier strips have linked are not looked at again.
     """
     sig = np.stack([np.frombuffer(s, np.uint8) for s in part["sig"]])
     sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
@@ -89,41 +91,32 @@ def link_members(part: pd.DataFrame, threshold: float, miss: float) -> list[tupl
     least, count = least_matches(threshold, miss, sig.shape[1]), sig.shape[1]
     rows = np.flatnonzero(side == 0)
     cols = np.flatnonzero(side == 1) if side.any() else rows
+    team = pd.factorize(part["label"])[0]
     first = min(BATCH, count)
-    agree = np.zeros((len(rows), len(cols)), np.uint8)
-    for k in range(first):
-        agree += sig[rows, k][:, None] == sig[cols, k][None, :]
-    i, j = np.nonzero(agree >= least[first])
-    matches = agree[i, j].astype(np.int32)
-    i, j = rows[i], cols[j]
-    ok = np.minimum(sizes[i], sizes[j]) >= (threshold - 1e-9) * np.maximum(sizes[i], sizes[j])
-    ok &= (i != j) if side.any() else (i < j)
-    i, j, matches = i[ok], j[ok], matches[ok]
-    for at in range(first, count, BATCH):
-        end = min(at + BATCH, count)
-        for lo in range(0, len(i), 1 << 18):
-            cut = slice(lo, lo + (1 << 18))
-            matches[cut] += (sig[i[cut], at:end] == sig[j[cut], at:end]).sum(axis=1)
-        ok = matches >= least[end]
-        i, j, matches = i[ok], j[ok], matches[ok]
-    group = {}
-    parent = list(range(len(nodes)))
-    for x, label in enumerate(part["label"]):
-        parent[x] = group.setdefault(label, x)
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    links = []
-    order = np.argsort(-matches, kind="stable")
-    for x, y in zip(i[order].tolist(), j[order].tolist()):
-        a, b = find(x), find(y)
-        if a != b and similar(sets[x], sets[y], threshold):
-            parent[b] = a
-            links.append((int(nodes[x]), int(nodes[y])))
-    return links
+    for at in range(0, len(rows), STRIP):
+        strip = rows[at : at + STRIP]
+        apart = team[strip][:, None] != team[cols][None, :]
+        apart &= np.minimum.outer(sizes[strip], sizes[cols]) >= (threshold - 1e-9) * np.maximum.outer(sizes[strip], sizes[cols])
+        i, j = np.nonzero(apart)
+        i, j = strip[i], cols[j]
+        matches = np.zeros(len(i), np.int32)
+        for start in range(0, count, first):
+            end = min(start + first, count)
+            matches += (sig[i, start:end] == sig[j, start:end]).sum(axis=1, dtype=np.int32)
+            ok = matches >= least[end]
+            i, j, matches = i[ok], j[ok], matches[ok]
+        order = np.argsort(-matches, kind="stable")
+        i, j = i[order], j[order]
+        while len(i):
+            x, y = i[0], j[0]
+            if similar(sets[x], sets[y], threshold):
+                team[team == team[y]] = team[x]
+                ok = team[i] != team[j]
+                i, j = i[ok], j[ok]
+            else:
+                i, j = i[1:], j[1:]
+    smallest = pd.Series(nodes).groupby(team).transform("min")
+    return list(zip(nodes.tolist(), smallest.tolist()))
 
 
 def _link_blocks(members: DataFrame, threshold: float, miss: float) -> DataFrame:
@@ -237,11 +230,15 @@ def link_near_duplicates(
     inner = placed.select("node", "family", "part", F.lit(0).alias("side"), F.col("node").alias("label"))
     links = materialize(_link_blocks(_members(docs, inner, size), threshold, miss))
 
+    found = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     split = placed.where("blocks > 1")
     if not split.isEmpty():
-        links = links.unionByName(materialize(_link_across(docs, split, links, size, threshold, miss)))
-
-    found = connected_components(links)
+        large = split.select(F.col("node").alias("u"))
+        inside = materialize(links.join(large, "u", "left_semi"))
+        across = _link_across(docs, split, inside, size, threshold, miss, block_documents)
+        joined = connected_components(inside.unionByName(across))
+        found = found.join(large.withColumnRenamed("u", "node"), "node", "left_anti").unionByName(joined)
+    found = found.groupBy("node").agg(F.min("component").alias("component"))
     component = (
         classes.join(found, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component_id"))
     )
@@ -254,7 +251,7 @@ def link_near_duplicates(
     )
 
 
-def _link_across(docs: DataFrame, split: DataFrame, links: DataFrame, size: int, threshold: float, miss: float) -> DataFrame:
+def _link_across(docs: DataFrame, split: DataFrame, links: DataFrame, size: int, threshold: float, miss: float, block_documents: int) -> DataFrame:
     """Links between the blocks of large families that could still join two components."""
     labels = split.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
     largest = (
@@ -263,7 +260,7 @@ def _link_across(docs: DataFrame, split: DataFrame, links: DataFrame, size: int,
     labels = labels.join(largest, "family")
     outside = F.col("label") != F.col("main")
     few = labels.where(outside)
-    parts = few.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("outer"))
+    parts = few.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block_documents).alias("outer"))
     labels = labels.join(parts, "family")
     place = F.pmod(F.xxhash64("node", F.lit(1)), F.col("outer"))
     part = lambda outer: (outer * F.col("blocks") + F.col("inner")).alias("part")
