@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Coefficients of Acklam's rational approximation to the inverse normal CDF.
 _A = (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
@@ -70,6 +73,20 @@ def norm_cdf_col(x: Column) -> Column:
     return F.when(x >= 0, 1.0 - upper).otherwise(upper)
 
 
+def _log_norm_cdf(z: float) -> float:
+    if z != z:
+        return z
+    if z > -37:
+        return math.log(0.5 * math.erfc(-z / math.sqrt(2.0)))
+    return -z * z / 2.0 - math.log(-z) - 0.5 * math.log(2.0 * math.pi) + math.log1p(-1.0 / (z * z))
+
+
+@F.pandas_udf(DoubleType())
+def log_norm_cdf(z: pd.Series) -> pd.Series:
+    """Logarithm of the standard normal CDF, finite and accurate far into the lower tail; null stays null."""
+    return z.astype("float64").map(_log_norm_cdf)
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction for the incomplete beta function (modified Lentz)."""
     tiny = 1e-300

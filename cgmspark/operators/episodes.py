@@ -125,7 +125,7 @@ def hypo_episodes(
         (F.coalesce(F.col("_n"), F.lit(0)) * minutes_per_reading).cast("bigint").alias("duration_min"),
         nadir.alias("nadir_glucose"),
         round_even(F.col("_mean"), 1).alias("mean_glucose_during"),
-        F.when(nadir < T.severe_low, "Yes").otherwise("No").alias("severe"),
+        F.when(F.col("_nadir") < T.severe_low, "Yes").otherwise("No").alias("severe"),
         F.col("hour_of_day").cast("int").alias("hour_of_day"),
     )
 
@@ -155,7 +155,7 @@ HYPO_EPISODES_SQL = readings_cte(
 SELECT o.subject_id, o.onset_seq, o.event_start, coalesce(e.end_ts, o.last_ts) AS event_end,
        5 * coalesce(m.n, 0) AS duration_min, round_even(m.nadir * 10, 0) / 10 AS nadir_glucose,
        round_even(m.mean * 10, 0) / 10 AS mean_glucose_during,
-       CASE WHEN round_even(m.nadir * 10, 0) / 10 < 54 THEN 'Yes' ELSE 'No' END AS severe,
+       CASE WHEN m.nadir < 54 THEN 'Yes' ELSE 'No' END AS severe,
        CAST(o.hour_of_day AS INTEGER) AS hour_of_day
 FROM o LEFT JOIN e USING (subject_id, anchor) LEFT JOIN m USING (subject_id, anchor)"""
 )
@@ -216,6 +216,21 @@ UNION ALL SELECT NULL, NULL, count(*) FROM ep"""
 )
 
 
+def hypo_recurrence(episodes: DataFrame, within_hours: float = 24.0) -> DataFrame:
+    """Per subject: episodes, how many start within a day of the previous one, their share and the median gap."""
+    before = F.lag("event_start").over(Window.partitionBy("subject_id").orderBy("onset_seq"))
+    seconds = F.expr("timestampdiff(SECOND, _before, event_start)")
+    gaps = episodes.withColumn("_before", before).withColumn("_gap", seconds / 3600.0)
+    n = F.count(F.lit(1))
+    recurrent = count_if(F.coalesce(F.col("_gap") <= within_hours, F.lit(False)))
+    return gaps.groupBy("subject_id").agg(
+        n.alias("n_episodes"),
+        recurrent.alias("n_recurrent"),
+        (recurrent * 100.0 / n).alias("recurrent_pct"),
+        F.median("_gap").alias("median_gap_hours"),
+    )
+
+
 def episode_stats(episodes_split: DataFrame) -> DataFrame:
     """Cohort totals of the split episodes: count, severe count and share, interpolated median duration."""
     n = F.count(F.lit(1))

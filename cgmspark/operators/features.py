@@ -143,7 +143,7 @@ def forecast_baseline_mae(windows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_samples"), F.avg(err).alias("mae")
     )
     overall = usable.agg(
-        F.countDistinct("subject_id", "t").alias("n_samples"), F.avg(err).alias("mae")
+        F.floor(F.count(F.lit(1)) / 6).alias("n_samples"), F.avg(err).alias("mae")  # six errors a window
     ).select(F.lit(None).cast("int").alias("horizon"), "n_samples", "mae")
     return per_h.unionByName(overall)
 

@@ -34,14 +34,13 @@ def patient_ref(subject: Column) -> Column:
 def fhir_observations(readings: DataFrame, max_obs: int = 500) -> DataFrame:
     """One FHIR Observation per reading with glucose and time, numbered per subject from 0 (first ``max_obs``).
 
-    The per-subject ``row_number() < max_obs`` filter runs as a window group
-    limit, so each task forwards at most ``max_obs`` rows per subject.
+    The filter on ``row_number()`` runs as a window group limit, so each task
+    forwards at most ``max_obs`` rows per subject.
     """
     kept = readings.where(F.col("cgm").isNotNull() & F.col("ts").isNotNull())
     w = Window.partitionBy("subject_id").orderBy("seq")
-    numbered = kept.withColumn("reading_no", (F.row_number().over(w) - 1).cast("bigint")).where(
-        F.col("reading_no") < max_obs
-    )
+    first = kept.withColumn("reading_no", F.row_number().over(w)).where(F.col("reading_no") <= max_obs)
+    numbered = first.withColumn("reading_no", (F.col("reading_no") - 1).cast("bigint"))
     g = F.col("cgm")
     mmol = round_even(g * MGDL_TO_MMOLL, 2)
     code = interpretation_code("cgm")

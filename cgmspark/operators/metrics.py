@@ -289,6 +289,20 @@ def window_stats(readings: DataFrame, n_days: int = 4) -> DataFrame:
     )
 
 
+def date_range_stats(readings: DataFrame, start_date: str, end_date: str) -> DataFrame:
+    """Rows, mean glucose and time in range of every subject between two dates, both included.
+
+    Subjects without readings in the range have 0 rows and nulls; readings without a time are in no range.
+    """
+    inside = F.coalesce(F.to_date("ts").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")), F.lit(False))
+    n = count_if(inside)
+    return readings.groupBy("subject_id").agg(
+        n.alias("n_rows"),
+        F.avg(F.when(inside, F.col("cgm"))).alias("mean_glucose"),
+        F.try_divide(count_if(inside & _in_range(F.col("cgm"))) * 100.0, n).alias("tir"),
+    )
+
+
 WINDOW_STATS_SQL = readings_cte(
     """, s AS (SELECT subject_id, CAST(min(ts) AS DATE) AS start_date FROM r GROUP BY subject_id HAVING min(ts) IS NOT NULL)
 SELECT r.subject_id, s.start_date, CAST(s.start_date + INTERVAL 3 DAY AS DATE) AS end_date, count(*) AS n_rows,

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,16 +39,12 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-SMALL_TABLE_ROWS = 1_000_000
-
-
 def number_rows(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
     out: str = "seq",
     parts: int | None = None,
-    small_rows: int | None = SMALL_TABLE_ROWS,
 ) -> DataFrame:
     """Add ``out`` = 1-based row number within each ``by`` group in ``order``.
 
@@ -61,19 +56,9 @@ def number_rows(
     ``monotonically_increasing_id`` and each piece's offset is the row count of
     the group's earlier pieces.  The offset table has one row per piece, at most
     groups + partitions rows, and is broadcast after a size check.
-
-    With ``small_rows`` set, the input is persisted and counted first; a table of
-    at most that many rows (a per-subject table, say) is numbered by a plain
-    window, which is cheaper and bounded by the check.  Pass ``None`` for tables
-    that grow with the data, so they always take the partitioned path.
     """
     by = list(by)
     keys = [F.col(c) for c in by] + list(order)
-    if small_rows is not None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if df.count() <= small_rows:
-            w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-            return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     piece = "_piece"
     ranged = (
         df.repartitionByRange(_parts(df, parts), *keys)

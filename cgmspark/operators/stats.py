@@ -17,11 +17,12 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cgmspark.functions import distributions as dist
 from cgmspark.functions.columns import count_if, round_even
+from cgmspark.operators import evaluation
 from cgmspark.operators.sequence import number_rows
 from cgmspark.operators.sizing import broadcast_if_small, materialize
 
@@ -53,28 +54,34 @@ def _ranked(long: DataFrame, by: list[str]) -> DataFrame:
     return r.join(broadcast_if_small(sizes), by)
 
 
+def _value_at(position: Column) -> Column:
+    """The value that holds this rank in its group."""
+    return F.max(F.when(F.col("rk") == position, F.col("value")))
+
+
 def sas_quantiles(long: DataFrame, by: list[str], probs: dict[str, float]) -> DataFrame:
-    """SAS-rule quantiles per group: one column per name in ``probs``."""
-    ranked = _ranked(long, by)
-    sizes = ranked.select(*by, "n").distinct()
-    specs = []
+    """SAS-rule quantiles per group: one column per name in ``probs``.
+
+    Every row knows its rank and group size, so one grouped aggregate picks the two neighbours of each position.
+    """
+    out = []
     for name, p in probs.items():
-        np_ = F.col("n") * F.lit(p)
-        j = F.floor(np_)
-        frac = np_ - j
-        lo = F.when(frac > 0, j + 1).otherwise(F.greatest(j, F.lit(1)))
-        hi = F.when(frac > 0, j + 1).otherwise(F.least(j + 1, F.col("n")))
-        specs.append(F.struct(F.lit(name).alias("q"), lo.cast("bigint").alias("lo"), hi.cast("bigint").alias("hi")))
-    pos = sizes.select(*by, F.inline(F.array(*specs)))
-    picks = pos.select(*by, "q", F.explode(F.array("lo", "hi")).alias("rk"))
-    vals = picks.join(ranked.select(*by, "rk", "value"), by + ["rk"]).groupBy(*by, "q").agg(F.avg("value").alias("v"))
-    return vals.groupBy(*by).pivot("q", list(probs)).agg(F.first("v"))
+        at = F.col("n") * F.lit(p)
+        below = F.floor(at)
+        lo = F.when(at > below, below + 1).otherwise(F.greatest(below, F.lit(1)))
+        hi = F.when(at > below, below + 1).otherwise(F.least(below + 1, F.col("n")))
+        out.append(((_value_at(lo) + _value_at(hi)) / 2.0).alias(name))
+    return _ranked(long, by).groupBy(*by).agg(*out)
 
 
 def interpolated_quantiles(long: DataFrame, by: list[str], probs: dict[str, float]) -> DataFrame:
-    q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in probs.values()]))
-    agg = long.groupBy(*by).agg(q.alias("_q"))
-    return agg.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(probs)])
+    """Quantiles at position p (n - 1) from 0, linear between neighbours, from ranks as in :func:`sas_quantiles`."""
+    out = []
+    for name, p in probs.items():
+        at = (F.col("n") - 1) * F.lit(p)
+        low, high = _value_at(F.floor(at) + 1), _value_at(F.ceil(at) + 1)
+        out.append((low + (high - low) * F.max(at - F.floor(at))).alias(name))
+    return _ranked(long, by).groupBy(*by).agg(*out)
 
 
 def describe_metrics(eda: DataFrame, metrics: list[str] = EDA_METRICS) -> DataFrame:
@@ -169,6 +176,48 @@ def tier_goal_chisq(report: DataFrame) -> DataFrame:
     )
 
 
+def tier_goal_table(report: DataFrame) -> DataFrame:
+    """Observed and expected subjects, overall and row percentages for each risk tier and time-in-range goal."""
+    cells = report.groupBy("risk_tier", "tir_goal").agg(F.count(F.lit(1)).alias("observed"))
+    tiers = cells.groupBy("risk_tier").agg(F.sum("observed").alias("in_tier"))
+    goals = cells.groupBy("tir_goal").agg(F.sum("observed").alias("in_goal"))
+    total = cells.agg(F.sum("observed").alias("n"))
+    grid = tiers.crossJoin(goals).join(cells, ["risk_tier", "tir_goal"], "left").crossJoin(total)
+    observed = F.coalesce("observed", F.lit(0)).cast("bigint")
+    return grid.select(
+        "risk_tier",
+        "tir_goal",
+        observed.alias("observed"),
+        (F.col("in_tier") * F.col("in_goal") / F.col("n")).alias("expected"),
+        (observed * 100.0 / F.col("n")).alias("percent"),
+        (observed * 100.0 / F.col("in_tier")).alias("row_pct"),
+    )
+
+
+def edf_normality(report: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Kolmogorov-Smirnov, Cramer-von Mises and Anderson-Darling statistics of each metric against a normal fit.
+
+    Statistics are null for fewer than two values or for equal ones.
+    """
+    metrics = metrics or ["time_in_range_pct", "cv_pct", "n_hypo_events"]
+    long = long_format(report, metrics)
+    fit = long.groupBy("metric").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
+    z = F.try_divide(F.col("value") - F.col("m"), F.col("s"))
+    scored = _ranked(long, ["metric"]).join(F.broadcast(fit), "metric").withColumn("z", z)
+    scored = scored.withColumns({"below": dist.log_norm_cdf("z"), "above": dist.log_norm_cdf(-F.col("z"))})
+    i, n, u = F.col("rk"), F.col("n"), F.exp("below")
+    tests = scored.groupBy("metric").agg(
+        F.max("n").alias("n"),
+        F.max(F.greatest(i / n - u, u - (i - 1) / n)).alias("ks_d"),
+        (F.max(1 / (12 * n)) + F.sum((u - (2 * i - 1) / (2 * n)) ** 2)).alias("cvm_w2"),
+        (-F.max(n) - F.sum((2 * i - 1) * F.col("below") + (2 * n + 1 - 2 * i) * F.col("above")) / F.max(n)).alias("ad_a2"),
+    )
+    names = report.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+    return names.join(tests, "metric", "left").select(
+        "metric", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "ks_d", "cvm_w2", "ad_a2"
+    )
+
+
 def univariate(report: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Moments, bias-corrected shape, mode, SAS quantiles and extremes per metric."""
     metrics = metrics or ["time_in_range_pct", "cv_pct", "n_hypo_events"]
@@ -208,17 +257,19 @@ def normal_fit(report: DataFrame, metrics: list[str] | None = None) -> DataFrame
     long = long_format(report, metrics)
     moments = long.groupBy("metric").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
     sc = normal_scores(long).join(F.broadcast(moments), "metric")
-    z = (F.col("value") - F.col("m")) / F.col("s")
+    z = F.try_divide(F.col("value") - F.col("m"), F.col("s"))
     return sc.select(
         "metric", "subject_id", "value", F.col("rk").alias("rank"), "normal_score",
-        (F.exp(-z * z / 2.0) / (F.col("s") * math.sqrt(2.0 * math.pi))).alias("density"),
+        F.try_divide(F.exp(-z * z / 2.0), F.col("s") * math.sqrt(2.0 * math.pi)).alias("density"),
     )
 
 
-def _royston_coefficients(n: int) -> tuple[float, float, float]:
-    """(a_n, a_{n-1}, phi) of Royston's Shapiro-Wilk approximation; a_{n-1} is 0 for n <= 5."""
-    m = [dist.norm_ppf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
-    mm = sum(v * v for v in m)
+def _royston_coefficients(n: int, mm: float) -> tuple[float, float, float]:
+    """(a_n, a_{n-1}, phi) of Royston's Shapiro-Wilk approximation, with the sum ``mm`` of squared normal scores.
+
+    a_{n-1} is 0 for n <= 5.
+    """
+    m = [dist.norm_ppf((i - 0.375) / (n + 0.25)) for i in (n - 1, n)]
     u = 1.0 / math.sqrt(n)
     an = -2.706056 * u**5 + 4.434685 * u**4 - 2.071190 * u**3 - 0.147981 * u**2 + 0.221157 * u + m[-1] / math.sqrt(mm)
     if n > 5:
@@ -238,7 +289,11 @@ def normality_tests(table: DataFrame, metric: str = "mean_glucose", alpha: float
     """
     long = long_format(table, [metric])
     sc = normal_scores(long)
-    stats = sc.agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")).first()
+    score = F.col("normal_score")
+    stats = sc.agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.sum(score * score).alias("mm"),
+    ).first()
     spark = table.sparkSession
     n = int(stats["n"] or 0)
     if n < 3:
@@ -246,14 +301,14 @@ def normality_tests(table: DataFrame, metric: str = "mean_glucose", alpha: float
             [("shapiro_wilk", metric, n, None, None, None)],
             "test string, metric string, n long, statistic double, p_value double, normal boolean",
         )
-    an, an1, phi = _royston_coefficients(n)
+    an, an1, phi = _royston_coefficients(n, stats["mm"])
     rk, mscore = F.col("rk"), F.col("normal_score")
     a = (
         F.when(rk == n, an).when(rk == 1, -an)
         .when((rk == n - 1) & F.lit(n > 5), an1).when((rk == 2) & F.lit(n > 5), -an1)
         .otherwise(mscore / math.sqrt(phi))
     )
-    z = (F.col("value") - F.lit(stats["mean"])) / F.lit(stats["sd"])
+    z = F.try_divide(F.col("value") - F.lit(stats["mean"]), F.lit(stats["sd"]))
     cdf = dist.norm_cdf_col(z)
     sums = sc.agg(
         F.sum(a * F.col("value")).alias("ax"),
@@ -284,10 +339,13 @@ def goal_ttest(report: DataFrame) -> DataFrame:
     )
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     m1, m0, v1, v0 = F.col("mean1"), F.col("mean0"), F.col("var1"), F.col("var0")
-    sp2 = ((n1 - 1) * v1 + (n0 - 1) * v0) / (n1 + n0 - 2)
-    se_p = F.sqrt(sp2 * (1 / n1 + 1 / n0))
-    se_w2 = v1 / n1 + v0 / n0
-    welch_df = se_w2 * se_w2 / ((v1 / n1) ** 2 / (n1 - 1) + (v0 / n0) ** 2 / (n0 - 1))
+    sp2 = F.try_divide((n1 - 1) * v1 + (n0 - 1) * v0, n1 + n0 - 2)
+    share1, share0 = F.try_divide(v1, n1), F.try_divide(v0, n0)
+    se_p = F.sqrt(sp2 * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n0)))
+    se_w2 = share1 + share0
+    welch_df = F.try_divide(
+        se_w2 * se_w2, F.try_divide(share1 * share1, n1 - 1) + F.try_divide(share0 * share0, n0 - 1)
+    )
     return s.select(
         "variable", "n1", "n0", "mean1", "mean0", "var1", "var0",
         F.try_divide(m1 - m0, se_p).alias("pooled_t"),
@@ -452,8 +510,8 @@ def tir_residuals(report: DataFrame, y: str = "time_in_range_pct", x1: str = "me
     resid = F.col("y") - pred
     return d.select(
         "subject_id", pred.alias("pred_tir"), resid.alias("resid"), h.alias("leverage"),
-        (resid / F.sqrt(s2 * (1 - h))).alias("student"),
-        (resid * resid * h / (3 * s2 * (1 - h) ** 2)).alias("cooks_d"),
+        F.try_divide(resid, F.sqrt(F.greatest(F.lit(0.0), s2 * (1 - h)))).alias("student"),
+        F.try_divide(resid * resid * h, 3 * s2 * (1 - h) ** 2).alias("cooks_d"),
     )
 
 
@@ -496,6 +554,32 @@ def high_risk_logit(report: DataFrame, reg: float = 1e-3) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def high_risk_scores(report: DataFrame, reg: float = 1e-3) -> DataFrame:
+    """Each subject's fitted probability of high risk, and the ROC point of that threshold.
+
+    The model is that of :func:`high_risk_logit`. Subjects with a null predictor, and all subjects of a cohort with one
+    class, have nulls.
+    """
+    xs = ["time_below_70_pct", "cv_pct", "n_hypo_events"]
+    features = array_to_vector(F.array(*[F.col(c).cast("double") for c in xs]))
+    fitted = materialize(
+        report.dropna(subset=["high_risk", *xs]).select("subject_id", F.col("high_risk").cast("double").alias("label"), features.alias("features"))
+    )
+    keys = report.select("subject_id", F.col("high_risk").cast("int").alias("high_risk"))
+    if fitted.select("label").distinct().count() < 2:
+        empty = {c: F.lit(None).cast(t) for c, t in (("pred_prob", "double"), ("predicted", "int"), ("fpr", "double"), ("tpr", "double"))}
+        return keys.withColumns(empty)
+    model = LogisticRegression(regParam=reg, elasticNetParam=0.0, maxIter=1000, standardization=True).fit(fitted)
+    scored = materialize(
+        model.transform(fitted).select("subject_id", "label", vector_to_array("probability")[1].alias("score"), F.lit("all").alias("model"))
+    )
+    roc = evaluation.roc_curve(scored).where("threshold is not null").select(F.col("threshold").alias("score"), "fpr", "tpr")
+    points = scored.join(roc, "score").select("subject_id", F.col("score").alias("pred_prob"), "fpr", "tpr")
+    return keys.join(points, "subject_id", "left").select(
+        "subject_id", "high_risk", "pred_prob", (F.col("pred_prob") >= 0.5).cast("int").alias("predicted"), "fpr", "tpr"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Outliers and box statistics.
 # ---------------------------------------------------------------------------

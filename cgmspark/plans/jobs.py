@@ -20,6 +20,27 @@ from cgmspark.operators.sizing import broadcast_if_small, materialize
 
 log = logging.getLogger("cgmspark")
 
+# Rows of one subject that a single file of the published readings holds.
+READINGS_PER_FILE = 1_000_000
+
+READINGS_SCHEMA = Ty.StructType(
+    [
+        Ty.StructField("subject_id", Ty.LongType()),
+        Ty.StructField("seq", Ty.LongType()),
+        Ty.StructField("file_id", Ty.LongType()),
+        Ty.StructField("line_no", Ty.LongType()),
+        Ty.StructField("ts", Ty.TimestampNTZType()),
+        Ty.StructField("device_mode", Ty.StringType()),
+        Ty.StructField("bolus_type", Ty.StringType()),
+        Ty.StructField("basal", Ty.DoubleType()),
+        Ty.StructField("correction", Ty.DoubleType()),
+        Ty.StructField("bolus", Ty.DoubleType()),
+        Ty.StructField("food", Ty.DoubleType()),
+        Ty.StructField("carbs", Ty.DoubleType()),
+        Ty.StructField("cgm", Ty.DoubleType()),
+    ]
+)
+
 
 def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
@@ -37,33 +58,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------------------
 
 
-def publish_readings(spark: SparkSession, files: DataFrame, rows: DataFrame, out: str) -> DataFrame:
+def _write_readings(readings: DataFrame, path: str) -> None:
+    """Write readings as one folder per subject, with rows in order; long histories give several files."""
+    stretch = F.floor(F.col("seq") / READINGS_PER_FILE)
+    (
+        readings.select(*READINGS_SCHEMA.fieldNames())
+        .repartition("subject_id", stretch)
+        .sortWithinPartitions("subject_id", "seq")
+        .write.mode("errorifexists")
+        .partitionBy("subject_id")
+        .parquet(path)
+    )
+
+
+def _read_readings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READINGS_SCHEMA.fieldNames())
+
+
+def publish_readings(
+    spark: SparkSession, files: DataFrame, rows: DataFrame, out: str, readings: DataFrame | None = None
+) -> DataFrame:
     """Validate, repair, parse and publish the readings table, with its side reports.
 
     Writes under ``out``: ``readings/`` (Parquet, partitioned by subject_id, rows
     sorted by seq), ``quarantine/`` (rejected files and reasons),
     ``repaired/`` (repairable files rewritten as CSV with the 'CGM' header, one
-    folder per subject) and ``invalid_timestamps/``.  Returns the published table.
+    folder per subject) and ``invalid_timestamps/``.  ``readings`` may pass the
+    parsed table of these exports when it is built already.  Returns the
+    published table.
     """
-    r = ingest.build_readings(files, rows)
-    (
-        r.repartition("subject_id")
-        .sortWithinPartitions("subject_id", "seq")
-        .write.mode("errorifexists")
-        .partitionBy("subject_id")
-        .parquet(_path(out, "readings"))
-    )
+    r = ingest.build_readings(files, rows) if readings is None else readings
+    _write_readings(r, _path(out, "readings"))
+    published = _read_readings(spark, _path(out, "readings"))
     ingest.rejected_files(files, rows).write.mode("errorifexists").parquet(_path(out, "quarantine"))
     write_repaired_files(files, rows, _path(out, "repaired"))
-    bad_ts = ingest.invalid_timestamps(r)
-    bad_ts.write.mode("errorifexists").parquet(_path(out, "invalid_timestamps"))
-    for row in bad_ts.where(F.col("n_invalid_ts") > 0).limit(100).collect():
-        log.warning("subject %s: %s of %s readings have unparseable times", row.subject_id, row.n_invalid_ts, row.n_rows)
-    return spark.read.parquet(_path(out, "readings"))
+    report = _path(out, "invalid_timestamps")
+    ingest.invalid_timestamps(published).write.mode("errorifexists").parquet(report)
+    bad = spark.read.parquet(report).agg(F.coalesce(F.sum("n_invalid_ts"), F.lit(0))).first()[0]
+    if bad:
+        log.warning("%s readings have unparseable times; %s lists them by subject", bad, report)
+    return published
 
 
 def write_repaired_files(files: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    """Rewrite each repairable export as CSV under ``out/subject_id=<n>/`` with 'CGM' in place of the alias.
+    """Rewrite each repairable export as CSV under ``out/subject_id=<n>/file_id=<m>/`` with 'CGM' in place of the alias.
 
     The raw text fields are written unchanged in the file's own column order;
     the input tables are not modified.  Returns the repair list.
@@ -90,10 +128,10 @@ def write_repaired_files(files: DataFrame, rows: DataFrame, out: str) -> DataFra
     (
         header_rows.unionByName(body)
         .repartition("subject_id", "file_id")
-        .sortWithinPartitions("file_id", "line_no")
-        .select("subject_id", "value")
+        .sortWithinPartitions("subject_id", "file_id", "line_no")
+        .select("subject_id", "file_id", "value")
         .write.mode("errorifexists")
-        .partitionBy("subject_id")
+        .partitionBy("subject_id", "file_id")
         .text(out)
     )
     return fixes
@@ -103,24 +141,6 @@ def write_repaired_files(files: DataFrame, rows: DataFrame, out: str) -> DataFra
 # Incremental ingest.
 # ---------------------------------------------------------------------------
 
-READINGS_SCHEMA = Ty.StructType(
-    [
-        Ty.StructField("subject_id", Ty.LongType()),
-        Ty.StructField("seq", Ty.LongType()),
-        Ty.StructField("file_id", Ty.LongType()),
-        Ty.StructField("line_no", Ty.LongType()),
-        Ty.StructField("ts", Ty.TimestampNTZType()),
-        Ty.StructField("device_mode", Ty.StringType()),
-        Ty.StructField("bolus_type", Ty.StringType()),
-        Ty.StructField("basal", Ty.DoubleType()),
-        Ty.StructField("correction", Ty.DoubleType()),
-        Ty.StructField("bolus", Ty.DoubleType()),
-        Ty.StructField("food", Ty.DoubleType()),
-        Ty.StructField("carbs", Ty.DoubleType()),
-        Ty.StructField("cgm", Ty.DoubleType()),
-    ]
-)
-
 
 class IncrementalReadings:
     """A readings table that grows one batch of newly exported files at a time.
@@ -164,7 +184,10 @@ class IncrementalReadings:
         if k is None:
             return self.spark.createDataFrame([], READINGS_SCHEMA)
         subjects, _ = self._manifest(k)
-        data = self.spark.read.option("basePath", _path(self.root, "data")).parquet(_path(self.root, "data"))
+        if not _exists(self.spark, _path(self.root, "data")):
+            return self.spark.createDataFrame([], READINGS_SCHEMA)
+        layout = Ty.StructType([*READINGS_SCHEMA.fields, Ty.StructField("snapshot", Ty.StringType())])
+        data = self.spark.read.schema(layout).parquet(_path(self.root, "data"))
         return data.join(broadcast_if_small(subjects), ["subject_id", "snapshot"], "left_semi").select(
             *READINGS_SCHEMA.fieldNames()
         )
@@ -191,18 +214,15 @@ class IncrementalReadings:
         old = current.join(broadcast_if_small(touched), "subject_id", "left_semi").drop("seq")
         fresh = ingest.parse_rows(new_rows).join(broadcast_if_small(accepted), "file_id")
         merged = number_rows(
-            old.unionByName(fresh.select(*old.columns)), ["subject_id"], ingest.reading_order(), "seq", small_rows=None
-        )
-        snap = f"s{(k or 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        (
-            merged.select(*READINGS_SCHEMA.fieldNames())
-            .repartition("subject_id")
-            .sortWithinPartitions("subject_id", "seq")
-            .write.mode("errorifexists")
-            .partitionBy("subject_id")
-            .parquet(_path(self.root, "data", f"snapshot={snap}"))
+            old.unionByName(fresh.select(*old.columns)), ["subject_id"], ingest.reading_order(), "seq"
         )
         nxt = (k or 0) + 1
+        snap = f"s{nxt:06d}-{uuid.uuid4().hex[:8]}"
+        if not accepted.isEmpty():
+            _write_readings(merged, _path(self.root, "data", f"snapshot={snap}"))
+        ingest.rejected_files(new_files, new_rows).write.mode("errorifexists").parquet(
+            _path(self.root, "quarantine", snap)
+        )
         base = _path(self.root, "commits", str(nxt))
         if k is None:
             prev_subjects = self.spark.createDataFrame([], "subject_id long, snapshot string")
@@ -217,19 +237,24 @@ class IncrementalReadings:
         return n_new
 
 
-def incremental_ingest(spark: SparkSession, files: DataFrame, rows: DataFrame, root: str, batch_files: int = 8) -> DataFrame:
-    """Feed export files in (exported_at, file_id) order in batches of ``batch_files`` and return the final table.
+def incremental_ingest(
+    spark: SparkSession, files: DataFrame, rows: DataFrame, root: str, batch_files: int | None = None
+) -> DataFrame:
+    """Take in all export files that the table under ``root`` does not hold yet, and return the table.
 
-    Batches are cut by file rank (computed on Spark); a restart resumes with
-    the files not yet recorded in the last commit.
+    Everything new is one batch by default.  ``batch_files`` cuts it into smaller batches in (exported_at, file_id)
+    order, for clusters that cannot hold a whole backlog; the result is the same.  A restart resumes with the files
+    not yet recorded in the last commit.  Rejected files are listed under ``quarantine/``.
     """
     store = IncrementalReadings(spark, root)
+    if batch_files is None:
+        store.add_batch(files, rows)
+        return store.table()
     ranked = number_rows(files, [], [F.col("exported_at"), F.col("file_id")], "_rank")
     ranked = materialize(ranked.withColumn("_batch", F.floor((F.col("_rank") - 1) / batch_files)))
-    n_batches = ranked.agg(F.max("_batch")).first()[0]
-    for b in range(0, (n_batches or 0) + 1):
-        batch = ranked.where(F.col("_batch") == b).drop("_rank", "_batch")
-        store.add_batch(batch, rows.join(batch.select("file_id"), "file_id", "left_semi"))
+    last = ranked.agg(F.max("_batch")).first()[0]
+    for b in range(0 if last is None else last + 1):
+        store.add_batch(ranked.where(F.col("_batch") == b).drop("_rank", "_batch"), rows)
     return store.table()
 
 
@@ -322,6 +347,21 @@ def glucose_forecast_job(spark: SparkSession, windows: DataFrame, out: str) -> D
     return fit.report
 
 
+def report_invalid_scenarios(scenarios: DataFrame, out: str) -> None:
+    """Write the scenarios with invalid bounds and their problems to ``out/invalid_scenarios``."""
+    path = _path(out, "invalid_scenarios")
+    metrics.invalid_scenarios(scenarios).write.mode("errorifexists").parquet(path)
+    skipped = scenarios.sparkSession.read.parquet(path).count()
+    if skipped:
+        log.warning("%s scenarios with invalid bounds are skipped; see %s", skipped, path)
+
+
+def scenario_metrics_job(readings: DataFrame, scenarios: DataFrame, out: str) -> DataFrame:
+    """Every subject under each valid scenario; invalid ones are reported under ``out``."""
+    report_invalid_scenarios(scenarios, out)
+    return metrics.scenario_metrics(readings, scenarios)
+
+
 def what_if_job(spark: SparkSession, readings: DataFrame, scenarios: DataFrame, out: str, horizon: int = 24,
                 max_iter: int = 200) -> DataFrame:
     """Train the response model on all subjects, save it, and replay each subject's largest meal under each scenario.
@@ -331,11 +371,9 @@ def what_if_job(spark: SparkSession, readings: DataFrame, scenarios: DataFrame,
     resp = materialize(features.response_features(readings))
     model = models.fit_response_model(resp, max_iter=max_iter)
     model.write().save(_path(out, "response_model"))
-    invalid = metrics.invalid_scenarios(scenarios)
-    for row in invalid.limit(100).collect():
-        log.warning("scenario %s (%s) skipped: %s", row.scenario_id, row.label, row.problem)
+    report_invalid_scenarios(scenarios, out)
     anchors = features.largest_meal(readings, horizon)
-    paths = models.simulate_trajectories(resp, anchors, metrics.valid_scenarios(scenarios), model, horizon)
+    paths = models.simulate_trajectories(readings, resp, anchors, metrics.valid_scenarios(scenarios), model, horizon)
     paths.write.mode("errorifexists").parquet(_path(out, "trajectories"))
     return models.scenario_outcomes(spark.read.parquet(_path(out, "trajectories")))
 
@@ -397,6 +435,7 @@ __all__ = [
     "new_output_dir",
     "patient_retrieval_job",
     "publish_readings",
+    "scenario_metrics_job",
     "what_if_job",
     "write_repaired_files",
 ]

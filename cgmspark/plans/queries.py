@@ -29,7 +29,8 @@ def _exports(spark: SparkSession, root: str):
 
 
 def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
-    return _r(spark, root)
+    """Publish the readings table with its quarantine, repaired files and timestamp report."""
+    return jobs.publish_readings(spark, *_exports(spark, root), jobs.new_output_dir(spark, "ingest"), _r(spark, root))
 
 
 def discover_subjects(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +42,7 @@ def file_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_headers(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.repair_headers(*_exports(spark, root))
+    return jobs.write_repaired_files(*_exports(spark, root), jobs.new_output_dir(spark, "repaired"))
 
 
 def invalid_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -97,13 +98,19 @@ def offset_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.scenario_metrics(_r(spark, root), catalog.table(spark, root, "scenarios"))
+    scenarios = catalog.table(spark, root, "scenarios")
+    return jobs.scenario_metrics_job(_r(spark, root), scenarios, jobs.new_output_dir(spark, "scenarios"))
 
 
 def window_stats(spark: SparkSession, root: str) -> DataFrame:
     return metrics.window_stats(_r(spark, root))
 
 
+def date_range_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's summary for February 2024."""
+    return metrics.date_range_stats(_r(spark, root), "2024-02-01", "2024-02-29")
+
+
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.report_summary(_r(spark, root))
 
@@ -210,6 +217,10 @@ def episode_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
     return episodes.episode_duration_histogram(episodes.hypo_episodes_split(_r(spark, root)))
 
 
+def hypo_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.hypo_recurrence(episodes.hypo_episodes(_r(spark, root)))
+
+
 def episode_stats(spark: SparkSession, root: str) -> DataFrame:
     return episodes.episode_stats(episodes.hypo_episodes_split(_r(spark, root)))
 
@@ -453,11 +464,6 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_ingest(spark, files, rows, jobs.new_output_dir(spark, "incremental"))
 
 
-def publish_readings(spark: SparkSession, root: str) -> DataFrame:
-    files, rows = _exports(spark, root)
-    return jobs.publish_readings(spark, files, rows, jobs.new_output_dir(spark, "ingest"))
-
-
 # --- cohort statistics -------------------------------------------------------------
 
 
@@ -486,6 +492,18 @@ def tier_goal_chisq(spark: SparkSession, root: str) -> DataFrame:
     return stats.tier_goal_chisq(report_table(spark, root))
 
 
+def tier_goal_table(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tier_goal_table(report_table(spark, root))
+
+
+def edf_normality(spark: SparkSession, root: str) -> DataFrame:
+    return stats.edf_normality(report_table(spark, root))
+
+
+def high_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return stats.high_risk_scores(report_table(spark, root))
+
+
 def univariate(spark: SparkSession, root: str) -> DataFrame:
     return stats.univariate(report_table(spark, root))
 
