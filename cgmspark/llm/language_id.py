@@ -148,7 +148,8 @@ def predict_language(model: LanguageModel, text: Column, spark) -> Column:
         for texts in batches:
             yield pd.DataFrame([known.predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # A filter on the result would otherwise run the model a second time.
+    return predict.asNondeterministic()(text)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -217,7 +217,8 @@ def toxicity_score(model: ToxicityModel, text: Column, spark) -> Column:
         for texts in batches:
             yield pd.Series([known.score(t, tokens) for t in texts], dtype="float64")
 
-    return score(text)
+    # A filter on the result would otherwise run the model a second time.
+    return score.asNondeterministic()(text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
