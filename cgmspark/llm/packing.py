@@ -9,8 +9,11 @@ takes the same driver memory for any number of documents.
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,23 +27,52 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 400_000
 
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_pair_encoder(path: str):
+    """A function from text to ids for the tokenizer file ``path``.
+
+    For byte-level BPE whose ids follow the order of its merges, ``tiktoken`` gives the ids that ``tokenizers`` gives, in
+    a tenth of the time; other files are left to ``tokenizers``.
+    """
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    model, split = described["model"], described.get("pre_tokenizer") or {}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
+    vocab = model.get("vocab", {})
+    ids = [vocab.get("".join(m), -1) for m in merges] if model.get("type") == "BPE" else []
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    if plain and ids and ids[0] > 255 and ids == sorted(ids) and not described.get("normalizer"):
+        import tiktoken
+
+        # The file writes each byte as a character: printable bytes as themselves, the others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        bytes_of = {chr(b): b for b in shown}
+        bytes_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(map(bytes_of.get, t)): i for t, i in vocab.items() if i <= ids[-1]}
+        return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
 
 class WordCachingTokenizer:
     """Token ids of whole texts, remembering the ids of words seen before.
 
     Byte-level BPE never merges over a single space between two words, so a text's ids are those of its words in a
-    row. Where white space is doubled or mixed, the whole text goes to the tokenizer.
+    row. Where white space is doubled or mixed, the whole text is encoded at once.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.encode_text = byte_pair_encoder(path)
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.encode_text(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned little-endian 32-bit numbers."""
@@ -59,6 +91,12 @@ class WordCachingTokenizer:
         return self._ids(first) + b"".join(found)
 
 
+@cache
+def word_caching_tokenizer(path: str) -> WordCachingTokenizer:
+    """One tokenizer per worker process, which keeps its words from task to task."""
+    return WordCachingTokenizer(path)
+
+
 def pack_lengths(histogram: dict[int, int], size: int) -> np.ndarray:
     """Shortest-pack-first packing of a length histogram.
 
@@ -97,7 +135,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, size: int, with_ids: bool =
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, place long"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordCachingTokenizer(tokenizer)
+        words = word_caching_tokenizer(tokenizer)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         task = TaskContext.get().partitionId()
         seen = [0] * (size + 1)
