@@ -24,6 +24,7 @@ MAX_TRAINING_ROWS = 50_000
 STEM_LENGTHS = (4, 5, 6, 8)
 MIN_SHARE = 0.002
 NONE = "none"
+CACHED_WORDS = 200_000
 
 # Closed word classes of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt destroy punish töten vernichten verletzen tuer détruire blesser matar destruir herir"
@@ -49,7 +50,7 @@ class WordClasses(dict):
         self.insults = insults
 
     def __missing__(self, word: str) -> str:
-        if len(self) > 500_000:
+        if len(self) > CACHED_WORDS:
             self.clear()
             self.update(CLASSES)
         self[word] = found = "I" if any(s in self.insults for s in stems(word)) else CLASSES.get(word, "")
@@ -88,7 +89,7 @@ class HarmfulTokens(dict):
         self.classes = classes
 
     def __missing__(self, token: str) -> bool:
-        if len(self) > 500_000:
+        if len(self) > CACHED_WORDS:
             self.clear()
         self[token] = found = any(self.classes[w] in ("I", "H") for w in _WORD.findall(token))
         return found
@@ -130,7 +131,7 @@ def _count(rows: DataFrame, keys_of) -> DataFrame:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[int(toxic == 1)].update(keys_of((text or "").lower()))
-                if len(seen[0]) + len(seen[1]) > 500_000:
+                if len(seen[0]) + len(seen[1]) > CACHED_WORDS:
                     yield flush()
         yield flush()
 
