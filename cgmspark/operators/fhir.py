@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cgmspark.constants import MGDL_TO_MMOLL
 from cgmspark.functions.columns import interpretation_code, round_even
+from cgmspark.operators.sequence import number_rows
 
 LOINC = "http://loinc.org"
 UCUM = "http://unitsofmeasure.org"
@@ -31,15 +32,19 @@ def patient_ref(subject: Column) -> Column:
     return F.format_string("%03d", subject)
 
 
-def fhir_observations(readings: DataFrame, max_obs: int = 500) -> DataFrame:
+def fhir_observations(readings: DataFrame, max_obs: int | None = 500) -> DataFrame:
     """One FHIR Observation per reading with glucose and time, numbered per subject from 0 (first ``max_obs``).
 
     The filter on ``row_number()`` runs as a window group limit, so each task
-    forwards at most ``max_obs`` rows per subject.
+    forwards at most ``max_obs`` rows per subject.  With None all readings are
+    exported, and a long history is numbered in several tasks.
     """
     kept = readings.where(F.col("cgm").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("subject_id").orderBy("seq")
-    first = kept.withColumn("reading_no", F.row_number().over(w)).where(F.col("reading_no") <= max_obs)
+    if max_obs is None:
+        first = number_rows(kept, ["subject_id"], [F.col("seq")], "reading_no")
+    else:
+        w = Window.partitionBy("subject_id").orderBy("seq")
+        first = kept.withColumn("reading_no", F.row_number().over(w)).where(F.col("reading_no") <= max_obs)
     numbered = first.withColumn("reading_no", (F.col("reading_no") - 1).cast("bigint"))
     g = F.col("cgm")
     mmol = round_even(g * MGDL_TO_MMOLL, 2)

@@ -390,7 +390,7 @@ def fhir_export_job(readings: DataFrame, out: str, max_obs: int = 500) -> DataFr
     bundles.select("subject_id", F.col("bundle").alias("value")).repartition("subject_id").write.mode(
         "errorifexists"
     ).partitionBy("subject_id").text(_path(out, "bundles"))
-    fhir.fhir_observations(readings, max_obs=2**62).select(F.col("resource").alias("value")).write.mode(
+    fhir.fhir_observations(readings, max_obs=None).select(F.col("resource").alias("value")).write.mode(
         "errorifexists"
     ).text(_path(out, "observations_ndjson"))
     return bundles

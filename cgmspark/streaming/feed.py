@@ -175,8 +175,7 @@ class FeedStores:
         )
         onsets.select(
             "subject_id", "msg_id", "reading_at", "glucose_mgdl",
-            (F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(F.col("reading_at").cast("timestamp")))
-            .cast("bigint").alias("latency_sec"),
+            F.timestamp_diff("SECOND", "reading_at", "received_at").cast("bigint").alias("latency_sec"),
             F.lit(batch_id).alias("batch"),
         ).write.mode("overwrite").parquet(_p(self.root, "alerts", f"batch={batch_id}"))
         starts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
