@@ -24,17 +24,17 @@ ROWS_PER_PART = 500
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 BLOCK_ROWS = 4096
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.95
 
 
-def nearest(queries: np.ndarray, rows: np.ndarray, k: int, skip_own: bool = True) -> np.ndarray:
-    """Positions of the ``k`` rows with the largest inner products for each query."""
+def nearest(x: np.ndarray, of: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` other vectors with the largest inner products, for each position in ``of``."""
     out = []
-    for at in range(0, len(queries), 1024):
-        scores = queries[at : at + 1024] @ rows.T
-        if skip_own:
-            scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+    for at in range(0, len(of), 128):
+        own = of[at : at + 128]
+        scores = x[own] @ x.T
+        scores[np.arange(len(own)), own] = -np.inf
+        out.append(np.argpartition(scores, -k, axis=1)[:, -k:].astype(np.int32))
     return np.concatenate(out)
 
 
@@ -109,7 +109,7 @@ def train_router(x: np.ndarray, target: np.ndarray, epochs: int = 30, rate: floa
 
 def fit_router(sample: np.ndarray, parts: int, k: int, target_recall: float = TARGET_RECALL) -> PartRouter:
     """Partition the sample, train the classifier, and count the parts that find the sample's own neighbours."""
-    graph = nearest(sample, sample, min(GRAPH_NEIGHBOURS, len(sample) - 1))
+    graph = nearest(sample, np.arange(len(sample)), min(GRAPH_NEIGHBOURS, len(sample) - 1))
     label = balanced_parts(sample, graph, parts)
     share = np.zeros((len(sample), parts))
     np.add.at(share, (np.repeat(np.arange(len(sample)), graph.shape[1]), label[graph].ravel()), 1 / graph.shape[1])
@@ -118,7 +118,7 @@ def fit_router(sample: np.ndarray, parts: int, k: int, target_recall: float = TA
     scores = router.scores(sample)
     place = scores.argmax(axis=1)
     held = np.flatnonzero(~learn)
-    wide = nearest(sample, sample, min(k, len(sample) - 1))[held]
+    wide = nearest(sample, held, min(k, len(sample) - 1))
     rank = np.argsort(np.argsort(-scores[held], axis=1), axis=1)
     needed = np.take_along_axis(rank, place[wide], axis=1)
     found = [(needed < probes).mean() for probes in range(1, parts + 1)]
@@ -179,9 +179,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_
     rows = materialize(usable_vectors(vectors))
     total = rows.count()
     share = int(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
-    sample = [r["embedding"] for r in rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).collect()]
+    drawn_rows = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).toLocalIterator()
+    sample = np.array([np.array(r["embedding"]) for r in drawn_rows])
     parts = min(MAX_PARTS, total // ROWS_PER_PART)
-    router = fit_router(np.array(sample), parts, k) if parts > 1 and len(sample) > 10 * parts else None
+    router = fit_router(sample, parts, k) if parts > 1 and len(sample) > 10 * parts else None
     shared = spark.sparkContext.broadcast(router)
 
     @F.pandas_udf("int")
