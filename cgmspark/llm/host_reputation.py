@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cgmspark.llm.text import ascii_lower
-from cgmspark.operators.sizing import broadcast_if_small
+from cgmspark.operators.sizing import broadcast_if_small, materialize
 
 MIN_GOOD = 0.5
 Z = 2.0
@@ -57,7 +57,7 @@ def host_reputations(outcomes: DataFrame, z: float = Z) -> DataFrame:
     rows = outcomes.where("host is not null and good is not null").select(
         *[c.alias(k) for k, c in _names(F.col("host")).items()], F.col("good").cast("int").alias("good")
     )
-    hosts = rows.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("k"))
+    hosts = materialize(rows.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("k")))
     top = hosts.agg(((F.coalesce(F.sum("k"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("mean"))
     out = top.select(F.lit("all").alias("level"), F.lit("").alias("name"), "mean", F.col("mean").alias("upper"))
     above, keys = F.broadcast(top), []
@@ -70,15 +70,16 @@ def host_reputations(outcomes: DataFrame, z: float = Z) -> DataFrame:
         extra = F.sum((F.col("k") - F.col("n") * F.col("m")) ** 2 - F.col("n") * noise)
         likeness = F.coalesce(F.try_divide(extra, F.sum(F.col("n") * (F.col("n") - 1) * noise)), F.lit(0.0))
         strength = counts.agg((1 / F.greatest(F.lit(1e-4), F.least(F.lit(0.5), likeness)) - 1).alias("strength"))
-        shrunk = counts.crossJoin(F.broadcast(strength)).select(
+        shrunk = counts.crossJoin(F.broadcast(strength))
+        shrunk = materialize(shrunk.select(
             *LEVELS[: LEVELS.index(level) + 1],
             ((F.col("strength") * F.col("m") + F.col("k")) / (F.col("strength") + F.col("n"))).alias("mean"),
             (F.col("strength") + F.col("n")).alias("weight"),
-        )
+        ))
         upper = F.col("mean") + z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
         out = out.unionByName(shrunk.select(F.lit(level).alias("level"), F.col(level).alias("name"), "mean", upper.alias("upper")))
         above, keys = shrunk.drop("weight"), [*LEVELS[: LEVELS.index(level) + 1]]
-    return out
+    return materialize(out)
 
 
 def judge_urls(pages: DataFrame, reputations: DataFrame, rules: dict[str, str], min_good: float = MIN_GOOD) -> DataFrame:
