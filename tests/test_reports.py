@@ -7,10 +7,11 @@ import math
 import os
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cgmspark.operators import episodes, features, metrics, models, stats, text
+from cgmspark.operators import episodes, features, fhir, metrics, models, stats, text
 from cgmspark.operators.ingest import build_readings
 from cgmspark.plans import jobs
 from cgmspark.sources.exports import read_exports
@@ -159,3 +160,29 @@ def test_folders_give_the_readings_of_the_tables(spark, tmp_out):
         (1, 1, 1, 100.0, 5.0), (1, 2, 2, 110.0, 5.0), (2, 1, 2, 80.0, 5.0), (2, 2, 3, 80.0, 5.0), (2, 3, 1, 90.0, 5.0),
     ]
     assert got[1].bolus_type == note
+
+
+def test_regression_and_associations_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    n = 30
+    mean, cv = rng.normal(150, 20, n).round(1), rng.normal(33, 5, n).round(1)
+    tir = (120 - 0.3 * mean - 0.4 * cv + rng.normal(0, 2, n)).round(1)
+    tiers = rng.choice(["High", "Low"], n)
+    goals = rng.integers(0, 2, n)
+    rows = [(i, str(tiers[i]), int(goals[i]), 0, float(tir[i]), float(mean[i]), float(cv[i]), float(i % 4), i % 5) for i in range(n)]
+    df = report(spark, rows)
+    beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(n), mean, cv]), tir, rcond=None)
+    got = {r[0]: r[1] for r in stats.tir_regression(df).collect()}
+    assert [got["intercept"], got["mean_glucose"], got["cv_pct"]] == pytest.approx(beta.tolist())
+    observed = np.array([[((tiers == t) & (goals == g)).sum() for g in (0, 1)] for t in ("High", "Low")])
+    expected = observed.sum(1)[:, None] * observed.sum(0)[None, :] / n
+    chi = stats.tier_goal_chisq(df).first()
+    assert (chi.n, chi.df) == (n, 1) and chi.pearson == pytest.approx(((observed - expected) ** 2 / expected).sum())
+
+
+def test_observations_are_numbered_and_coded(spark):
+    readings = readings_df(spark, [50, None, 100, 300])
+    rows = fhir.fhir_observations(readings, max_obs=2).orderBy("reading_no").collect()
+    assert [(r.reading_no, r.mg_dl, r.mmol_l, r.code) for r in rows] == [(0, 50.0, 2.78, "LL"), (1, 100.0, 5.55, "N")]
+    every = fhir.fhir_observations(readings, max_obs=None).orderBy("reading_no").collect()
+    assert [r.resource for r in every][:2] == [r.resource for r in rows] and every[2].code == "HH"
