@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cgmspark.llm.text import ASCII_SPACES, as_struct, ascii_lower, digest, from_struct
-from cgmspark.operators.sizing import materialize
+from cgmspark.operators.sizing import broadcast_if_small, materialize
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
@@ -18,7 +18,9 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.trim(line, F.lit(ASCII_SPACES)))
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, copies: DataFrame | None = None
+) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_documents`` documents.
 
     Lines are exploded and hashed, distinct documents are counted per hash, and the positions of lines over the
@@ -30,6 +32,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     which replace input columns of the same name. A null or empty text is one empty line; keys shorter than
     ``min_chars`` code points are never dropped. Repeated rows of one document count once and are all cleaned
     alike. An empty table gives an empty table.
+
+    ``copies`` may give the ``component_id`` of documents that are copies of another one; each such group then counts
+    as one document, so that many copies of a text do not make its own lines shared ones.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = as_struct(docs).withColumn("doc_key", digest(F.col("row.doc_id"), F.col("row.text")))
@@ -39,9 +44,12 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
         .where(F.char_length("key") >= max(min_chars, 1))
         .select("doc_key", "doc_id", "pos", digest(F.col("key")).alias("line_hash"))
     )
+    holders = lines.select("line_hash", "doc_id")
+    if copies is not None:
+        groups = broadcast_if_small(copies.select("doc_id", "component_id").groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+        holders = holders.join(groups, "doc_id", "left").select("line_hash", F.coalesce("component_id", "doc_id").alias("doc_id"))
     shared = (
-        lines.select("line_hash", "doc_id")
-        .distinct()
+        holders.distinct()
         .groupBy("line_hash")
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") >= min_documents)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cgmspark.llm.decontamination import drop_contaminated
 from cgmspark.llm.language_id import fit_language_model, identify_language
 from cgmspark.llm.line_dedup import drop_shared_lines
-from cgmspark.llm.near_dedup import drop_near_duplicates
+from cgmspark.llm.near_dedup import drop_near_duplicates, link_near_duplicates
 from cgmspark.llm.packing import pack_documents
 from cgmspark.llm.queries import TOKENIZER
 from cgmspark.sources.tables import read_table, scratch_dir
@@ -26,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Drop lines that ten or more documents share; near copies count as one, so that their texts stay whole."""
+    copies = link_near_duplicates(docs).where("not kept")
+    return drop_shared_lines(docs, copies=copies).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
