@@ -4,7 +4,8 @@ Notices and documents are sequences of words without case and punctuation, and o
 notice is indexed by all its windows of one size, which fits its length; documents are cut into windows of the same
 sizes that overlap by half. A full copy of a notice then always holds a document window that equals an indexed one,
 and a window at a similarity of 0.8 shares one of the bands with a probability over 0.999. Retrieved notices are
-confirmed by the exact share of their shingles that the document holds at that place.
+confirmed by the exact share of their shingles that the document holds at that place. Licenses of one family differ by
+a word or two, so of notices that cover the same place only the one with the most shingles there counts.
 
 A window can only share a minimum with a notice if it holds a shingle of a notice, so bands are computed for those
 windows alone. Everything runs in Spark SQL expressions, and only matches are shuffled.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cgmspark.llm.text import digest
+from cgmspark.operators.sizing import materialize
 
 MIN_CONTAINMENT = 0.8
 WORDS = 5
@@ -23,21 +25,67 @@ WINDOWS = (16, 8, 4, 2, 1)
 BANDS = 8
 ROWS = 2
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: {0} Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. {1} Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_ENDORSE = (
+    "{2} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_AS_IS = "This software is provided by the copyright holders and contributors"
+_GNU = [
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+]
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
 # Common notices, by SPDX license identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License"),
+    *[(name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in _GNU],
+    *[(name, f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free "
+             f"Software Foundation, either version {version} of the License") for name, title, version in _GNU],
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    *[("BSD-2-Clause", (_BSD + _AS_IS).format(*marks)) for marks in ("123", "***")],
+    *[("BSD-3-Clause", (_BSD + _ENDORSE + _AS_IS).format(*marks)) for marks in ("123", "***")],
+    *[(f"BSD-{n}-Clause", f"{verb} under the BSD {n}-Clause License.") for n in "23" for verb in ("Released", "Licensed")],
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    *[("ISC", f"{verb} under the ISC License.") for verb in ("Released", "Licensed")],
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted. The software is provided as is and the author disclaims all warranties"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring "
+                "rights to this work to the public domain worldwide"),
+    *[(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for kind in _CC for version in _CC_VERSIONS],
+    *[(f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License.")
+      for kind, title in _CC.items() for version, scope in _CC_VERSIONS.items()],
 ]
 
 
@@ -76,13 +124,34 @@ def _notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFr
     )
 
 
+def _best_at_each_place(matches: DataFrame, reach: int) -> DataFrame:
+    """Drop matches that share over half of the shorter one's words with a better match.
+
+    Matches meet only within stretches of ``reach`` words, so the work grows with the length of a document.
+    """
+    stretch = F.floor(F.col("place") / reach)
+    better = matches.select(
+        F.col("doc_key").alias("_key"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("_stretch"),
+        *[F.col(c).alias(f"_{c}") for c in ("license", "containment", "place", "words", "held")],
+    )
+    rank = lambda p: F.struct(F.col(f"{p}held"), F.col(f"{p}containment"), -F.col(f"{p}place"), F.col(f"{p}license"))
+    common = F.least(F.col("place") + F.col("words"), F.col("_place") + F.col("_words")) - F.greatest("place", "_place")
+    return matches.join(
+        better,
+        (F.col("doc_key") == F.col("_key")) & (stretch == F.col("_stretch")) & (rank("_") > rank(""))
+        & (2 * common > F.least("words", "_words")),
+        "left_anti",
+    )
+
+
 def scan_licenses(
     docs: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
     """``doc_id``, ``license``, ``containment``, ``first_word`` and ``copies`` for every license named in a document.
 
     ``notices`` is a short list of license names and texts of at least five words; the common ones are built in. A
-    notice counts when at least ``min_containment`` of its shingles stand together in the document. Each document and
+    notice counts when at least ``min_containment`` of its shingles stand together in the document and no other notice
+    fits better at that place. Each document and
     license gives one row with its best match, the earliest on ties; ``copies`` counts the places. Null and short
     texts give none, rows that repeat a document give one, and a null ``doc_id`` stays null.
     """
@@ -123,9 +192,11 @@ def scan_licenses(
     distinct = F.array_distinct("notice_shingles")
     share = F.size(F.array_intersect(distinct, there)) / F.size(distinct)
     place = F.greatest(F.lit(0), F.col("start") - F.col("offset"))
-    matches = found.select("doc_id", "doc_key", "license", share.alias("containment"), place.alias("place")).where(
-        F.col("containment") >= min_containment
-    )
+    matches = found.select(
+        "doc_id", "doc_key", "license", share.alias("containment"), place.alias("place"),
+        (F.col("length") + (WORDS - 1)).alias("words"), (share * F.size(distinct)).alias("held"),
+    ).where(F.col("containment") >= min_containment)
+    matches = _best_at_each_place(materialize(matches.distinct()), reach)
     best = matches.groupBy("doc_key", "license").agg(
         F.first("doc_id").alias("doc_id"),
         F.max("containment").alias("containment"),

@@ -47,6 +47,29 @@ def test_licenses_are_named(spark):
     assert len(got) == 4
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    filler = " ".join(f"w{i}" for i in range(60))
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    third = "3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", "2"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end,
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-3.0": "Licensed under CC BY 3.0.", "CC0-1.0": "Licensed under CC0 1.0 Universal.", "ISC": "Released under the ISC License.",
+    }
+    rows = [(i, f"{filler} {t} {filler}") for i, t in enumerate(texts.values())]
+    rows.append((99, f"{filler} Released under the MIT License. Licensed under the Apache License, Version 2.0. {filler}"))
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {(i, name, 1) for i, name in enumerate(texts)} | {(99, "MIT", 1), (99, "Apache-2.0", 1)}
+    assert {(r.doc_id, r.license, r.copies) for r in got} == want and len(got) == len(want)
+
+
 def test_edited_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(1)
     vocabulary = [f"word{i}" for i in range(300)] + ["the", "of"] * 40
