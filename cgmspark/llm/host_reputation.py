@@ -8,6 +8,8 @@ suffix. A page is blocked when even the upper posterior bound of its host's shar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from cgmspark.operators.sizing import broadcast_if_small, materialize
 MIN_GOOD = 0.5
 Z = 2.0
 LEVELS = ("suffix", "domain", "host")
+# Suffixes of more than one label under which the public registers names.
+PUBLIC_SUFFIXES = (
+    "co.uk", "org.uk", "me.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "edu.au", "co.nz", "org.nz", "co.jp",
+    "or.jp", "ne.jp", "ac.jp", "co.kr", "or.kr", "com.br", "org.br", "com.cn", "net.cn", "org.cn", "com.hk", "com.tw",
+    "com.sg", "com.my", "co.id", "co.in", "co.th", "com.vn", "com.ph", "co.il", "com.tr", "co.za", "com.mx", "com.ar",
+    "com.co", "com.pl", "com.ua",
+)
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -43,19 +52,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _names(host: Column) -> dict[str, Column]:
-    """Host, registered domain (its last two labels) and suffix (its last label)."""
-    return {"host": host, "domain": F.substring_index(host, ".", -2), "suffix": F.substring_index(host, ".", -1)}
+def _names(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
+    """Host, registered domain and suffix: the longest of ``suffixes`` that ends the host, else its last label."""
+    last = lambda n: F.substring_index(host, ".", -n)
+    suffix, domain = last(1), last(2)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        known = last(n).isin([s for s in suffixes if s.count(".") + 1 == n])
+        suffix, domain = F.when(known, last(n)).otherwise(suffix), F.when(known, last(n + 1)).otherwise(domain)
+    return {"host": host, "domain": domain, "suffix": suffix}
 
 
-def host_reputations(outcomes: DataFrame, z: float = Z) -> DataFrame:
+def host_reputations(outcomes: DataFrame, z: float = Z, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """``level``, ``name``, ``mean`` and ``upper`` for each suffix, domain and host of ``outcomes(host, good)``.
 
     ``good`` is true or false; rows with a null in either column are not counted. One row of level ``all`` holds the
-    overall share, or one half without any outcome.
+    overall share, or one half without any outcome. ``suffixes`` lists public suffixes of more than one label.
     """
     rows = outcomes.where("host is not null and good is not null").select(
-        *[c.alias(k) for k, c in _names(F.col("host")).items()], F.col("good").cast("int").alias("good")
+        *[c.alias(k) for k, c in _names(F.col("host"), suffixes).items()], F.col("good").cast("int").alias("good")
     )
     hosts = materialize(rows.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("k")))
     top = hosts.agg(((F.coalesce(F.sum("k"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("mean"))
@@ -82,19 +96,26 @@ def host_reputations(outcomes: DataFrame, z: float = Z) -> DataFrame:
     return materialize(out)
 
 
-def judge_urls(pages: DataFrame, reputations: DataFrame, rules: dict[str, str], min_good: float = MIN_GOOD) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    reputations: DataFrame,
+    rules: dict[str, str],
+    min_good: float = MIN_GOOD,
+    suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+) -> DataFrame:
     """The columns of ``pages``, then ``host``, ``path``, ``rule`` and ``verdict``, which replace equal names.
 
     A fitting rule decides; other pages take the upper bound of their host, or of the nearest level that has labelled
     pages, and are blocked when it is below ``min_good``. A null url, or one without ``://``, has an empty host and
-    path and is judged by the overall share. No row is dropped.
+    path and is judged by the overall share. ``suffixes`` are those that the reputations were made with. No row is
+    dropped.
     """
     new = ("host", "path", "rule", "verdict")
     known = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in new or c == "url"],
                          url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     known = known.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     found = known
-    for level, name in _names(F.col("host")).items():
+    for level, name in _names(F.col("host"), suffixes).items():
         table = reputations.where(F.col("level") == level).select(
             F.col("name").alias(f"_{level}"), F.col("upper").alias(f"_{level}_upper")
         )

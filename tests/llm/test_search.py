@@ -108,3 +108,12 @@ def test_hosts_are_judged_by_rules_then_reputation(spark):
     ]
     nothing = host_reputations(spark.createDataFrame([], "host string, good boolean"))
     assert {r.verdict for r in judge_urls(pages, nothing, {}).collect()} == {"allow"}
+
+
+def test_sites_under_a_public_suffix_are_kept_apart(spark):
+    outcomes = [("www.bad.co.uk", False)] * 80 + [(f"www.good{i}.co.uk", True) for i in range(40)]
+    known = host_reputations(spark.createDataFrame(outcomes, "host string, good boolean"))
+    names = {(r.level, r.name) for r in known.collect()}
+    assert {("suffix", "co.uk"), ("domain", "bad.co.uk"), ("domain", "good1.co.uk")} <= names and ("domain", "co.uk") not in names
+    pages = spark.createDataFrame([(1, "http://new.bad.co.uk/"), (2, "http://new.good1.co.uk/")], "page_id long, url string")
+    assert [r.verdict for r in judge_urls(pages, known, {}).orderBy("page_id").collect()] == ["block", "allow"]
