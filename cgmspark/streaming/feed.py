@@ -234,19 +234,24 @@ class FeedStores:
         )
 
 
-def land_feed(feed: DataFrame, landing: str, n_files: int = 4) -> str:
+def land_feed(feed: DataFrame, landing: str, n_files: int | None = None, rows_per_file: int = 1_000_000) -> str:
     """Replay a stored feed table as arrival-ordered files in ``landing`` (a new folder) for the stream to pick up.
 
     Rows are range-partitioned on ``msg_id`` (arrival order) into ``n_files``
-    files, each written by its own job so file times follow arrival order;
-    with ``max_files_per_trigger=1`` each file becomes one micro-batch.
+    files, each written by its own job so file times follow arrival order
+    and reading only its own range from a staging folder beside ``landing``;
+    with ``max_files_per_trigger=1`` each file becomes one micro-batch. Without
+    ``n_files`` there are at least four, and enough for about ``rows_per_file``
+    rows each, so that no task writes more as the feed grows.
     """
+    if n_files is None:
+        n_files = max(4, -(-feed.count() // rows_per_file))
     ranged = feed.select(*FEED_SCHEMA.fieldNames()).repartitionByRange(n_files, "msg_id").withColumn(
         "_part", F.spark_partition_id()
     )
-    from cgmspark.operators.sizing import materialize
-
-    fixed = materialize(ranged)
+    staged = f"{landing.rstrip('/')}-staged"
+    ranged.write.mode("errorifexists").partitionBy("_part").parquet(staged)
+    fixed = feed.sparkSession.read.schema(ranged.schema).parquet(staged)
     for i in range(n_files):
         fixed.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("errorifexists").parquet(
             _p(landing, f"part-{i:05d}")

@@ -158,3 +158,11 @@ def test_forecast_split_and_normalisation(spark, small):
     assert set(map(tuple, again[again.is_test][["subject_id", "t"]].values)) == set(
         map(tuple, pdf[pdf.is_test][["subject_id", "t"]].values)
     )
+
+
+def test_a_longer_feed_lands_in_more_files(spark, small, tmp_out):
+    src = spark.read.parquet(f"{small}/sensor_feed.parquet")
+    rows = src.count()
+    pattern = feed.land_feed(src, f"{tmp_out}/landing", rows_per_file=-(-rows // 8))
+    sizes = [r["count"] for r in spark.read.parquet(pattern).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == rows and len(sizes) == 8 and max(sizes) < rows / 4
