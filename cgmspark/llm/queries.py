@@ -15,6 +15,7 @@ from cgmspark.llm.line_dedup import drop_shared_lines
 from cgmspark.llm.near_dedup import link_near_duplicates
 from cgmspark.llm.packing import pack_documents
 from cgmspark.llm.quality import judge_quality
+from cgmspark.llm.quality_rules import check_text, language_references
 from cgmspark.llm.toxicity import fit_toxicity_model, score_toxicity
 from cgmspark.llm.vector_search import nearest_vectors
 from cgmspark.operators.sizing import broadcast_if_small
@@ -100,3 +101,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good, and whether it is kept."""
     trusted = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
     return judge_quality(read_table(spark, sf_dir, "documents"), trusted)
+
+
+def ordinary_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plain quality figures of every document, and whether its characters and words are spread as its language has them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return check_text(docs, language_references(docs)).drop("text", "lang")

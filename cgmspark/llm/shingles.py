@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
@@ -43,12 +43,8 @@ def hash_words(raw: bytes) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(b) + 1)[starts])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word; words are separated by ASCII white space and A-Z counts as a-z.
-
-    Long texts are hashed in pieces cut at white space, so memory stays bounded by the longest word.
-    """
-    raw = (text or "").encode("utf-8", "replace").lower()
+def hash_long(raw: bytes) -> np.ndarray:
+    """:func:`hash_words` of a text of any length, in pieces cut at white space, so memory stays bounded by the longest word."""
     if len(raw) <= CHUNK:
         return hash_words(raw)
     parts, at = [], 0
@@ -61,6 +57,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word; words are separated by ASCII white space and A-Z counts as a-z."""
+    return hash_long((text or "").encode("utf-8", "replace").lower())
+
+
 def shingles(words: np.ndarray) -> np.ndarray:
     """Hashes of all runs of five words, in order; a shorter text is one shingle, a text without words has none."""
     n = min(len(words), WORDS)
