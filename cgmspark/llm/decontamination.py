@@ -43,8 +43,8 @@ def plain_words(texts: list[str | None]) -> np.ndarray:
 def walk_keys(words: np.ndarray, starts: np.ndarray, repeat: int, steps: int, places: int, known=None):
     """Starts and bucket keys of one random walk from each start.
 
-    ``known`` holds, per sampled place, a bit for every partial key that benchmark items have; starts that leave it
-    are given up there, as their full keys cannot match.
+    ``known`` tells, per sampled place, which partial keys benchmark items have; starts that leave them are given up
+    there, as their full keys cannot match.
     """
     rng = np.random.default_rng([repeat, steps])
     sampled = np.sort(np.append(0, 1 + rng.choice(steps - 1, places - 1, replace=False))) if places > 1 else np.zeros(1, int)
@@ -55,13 +55,33 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, repeat: int, steps: int, pl
         if step in sampled:
             keys = mix(keys + here * salts[step])
             if known is not None:
-                ok = known[len(partial)][keys >> np.uint64(42)]
+                ok = known[len(partial)].may_hold(keys)
                 starts, at, keys, here = starts[ok], at[ok], keys[ok], here[ok]
             partial.append(keys)
         at = at + ((here * salts[step]) >> np.uint64(63)).astype(np.int64)
     return starts, keys, partial
 
 
+@dataclass
+class KeyBits:
+    """A set of keys as bits, 32 to 64 for each key: it holds every key and about one in fifty others."""
+
+    bits: np.ndarray
+    shift: np.uint64
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> KeyBits:
+        size = max(3, (32 * len(keys)).bit_length())
+        shift = np.uint64(64 - size)
+        marks = np.zeros(1 << size, bool)
+        marks[keys >> shift] = True
+        return cls(np.packbits(marks, bitorder="little"), shift)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> self.shift
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 @dataclass
 class ItemIndex:
     """Bucket keys of every position of the benchmark items, per walk."""
@@ -89,9 +109,7 @@ class ItemIndex:
                 item, place, begin = item[place == 0], place[place == 0], begin[place == 0]
             for repeat in range(REPEATS if places > 1 else 1):
                 _, keys, partial = walk_keys(flat, begin, repeat, steps, places)
-                known = np.zeros((places, 1 << 22), bool)
-                for row, part in zip(known, partial):
-                    row[part >> np.uint64(42)] = True
+                known = [KeyBits.of(np.unique(part)) for part in partial]
                 order = np.argsort(keys, kind="stable")
                 walks.append((repeat, steps, places, known, keys[order], item[order], place[order]))
         return cls(words, walks)

@@ -25,7 +25,7 @@ from cgmspark.operators.sizing import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +35,8 @@ def byte_pair_encoder(path: str):
     """A function from text to ids for the tokenizer file ``path``.
 
     For byte-level BPE whose ids follow the order of its merges, ``tiktoken`` gives the ids that ``tokenizers`` gives, in
-    a tenth of the time; other files are left to ``tokenizers``.
+    a tenth of the time; other files are left to ``tokenizers``. Added tokens, such as an end mark, that a text spells
+    out become their own ids, as there.
     """
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
@@ -44,6 +45,8 @@ def byte_pair_encoder(path: str):
     vocab = model.get("vocab", {})
     ids = [vocab.get("".join(m), -1) for m in merges] if model.get("type") == "BPE" else []
     plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    added = described.get("added_tokens", [])
+    plain = plain and not any(t.get(flag) for t in added for flag in ("single_word", "lstrip", "rstrip"))
     if plain and ids and ids[0] > 255 and ids == sorted(ids) and not described.get("normalizer"):
         import tiktoken
 
@@ -52,11 +55,18 @@ def byte_pair_encoder(path: str):
         bytes_of = {chr(b): b for b in shown}
         bytes_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
         ranks = {bytes(map(bytes_of.get, t)): i for t, i in vocab.items() if i <= ids[-1]}
-        return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        marks = {t["content"]: t["id"] for t in added}
+        encoder = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks)
+
+        def encode(text: str) -> list[int]:
+            if any(mark in text for mark in marks):
+                return encoder.encode(text, allowed_special="all")
+            return encoder.encode_ordinary(text)
+
+        return encode
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 

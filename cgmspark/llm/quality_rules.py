@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cgmspark.llm.shingles import hash_long, mix
 from cgmspark.llm.text import as_struct, from_struct
+from cgmspark.operators.sizing import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
@@ -128,7 +129,7 @@ def language_references(docs: DataFrame) -> DataFrame:
             at = np.flatnonzero(both)
             yield pd.DataFrame({"lang": lang, "sample": sample, "at": at, "n": both[at]})
 
-    counts = (
+    counts = materialize(
         docs.where("lang is not null and text is not null")
         .select("lang", "text")
         .mapInPandas(count, "lang string, sample int, at int, n double")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cgmspark.llm.packing import pack_documents, pack_lengths, word_caching_tokenizer
 
-ODD = ["a  b", " a b ", "x\ty z", "it's we'll", "a\n\nb \n c", "<|endoftext|> hi", "日本 語 １２", "\x1c a \x85 b　c", "a\r\n b", ".. , x", " ", "\n"]
+ODD = ["a  b", " a b ", "x\ty z", "it's we'll", "a\n\nb \n c", "<|endoftext|> hi", "a<|endoftext|>b <|endoftext|>", "x <|endoftext|> <|end", "日本 語 １２", "\x1c a \x85 b　c", "a\r\n b", ".. , x", " ", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,6 @@ def path():
 @pytest.fixture(scope="module")
 def plain(path):
     known = Tokenizer.from_file(path)
-    known.encode_special_tokens = True
     return lambda text: known.encode(text or "", add_special_tokens=False).ids
 
 

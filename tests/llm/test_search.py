@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from cgmspark.llm.decontamination import drop_contaminated, find_benchmark_passages
+from cgmspark.llm.decontamination import ItemIndex, KeyBits, drop_contaminated, find_benchmark_passages
 from cgmspark.llm.host_reputation import host_reputations, judge_urls
 from cgmspark.llm.license_scan import scan_licenses
 from cgmspark.llm.vector_search import nearest_vectors
@@ -117,3 +117,13 @@ def test_sites_under_a_public_suffix_are_kept_apart(spark):
     assert {("suffix", "co.uk"), ("domain", "bad.co.uk"), ("domain", "good1.co.uk")} <= names and ("domain", "co.uk") not in names
     pages = spark.createDataFrame([(1, "http://new.bad.co.uk/"), (2, "http://new.good1.co.uk/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages, known, {}).orderBy("page_id").collect()] == ["block", "allow"]
+
+
+def test_benchmark_index_stays_small():
+    rng = np.random.default_rng(5)
+    items = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 60)) for _ in range(200)]
+    index = ItemIndex.build(items)
+    assert 0 < sum(bits.bits.nbytes for walk in index.walks for bits in walk[3]) < 2_000_000
+    held = np.unique(rng.integers(0, 2**63, 1000, np.uint64))
+    others = rng.integers(0, 2**63, 100_000, np.uint64) * np.uint64(2)
+    assert KeyBits.of(held).may_hold(held).all() and KeyBits.of(held).may_hold(others).mean() < 0.05
