@@ -17,6 +17,7 @@ from pyspark.sql import types as Ty
 from cgmspark.operators import episodes, features, fhir, ingest, metrics, models, readings as readings_ops, risk, text
 from cgmspark.operators.sequence import number_rows
 from cgmspark.operators.sizing import broadcast_if_small, materialize
+from cgmspark.sources.folders import read_export_folders, write_export_folders
 
 log = logging.getLogger("cgmspark")
 
@@ -101,42 +102,33 @@ def publish_readings(
 
 
 def write_repaired_files(files: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    """Rewrite each repairable export as CSV under ``out/subject_id=<n>/file_id=<m>/`` with 'CGM' in place of the alias.
+    """Rewrite each repairable export as CSV under ``out``, in its subject's folder, with 'CGM' in place of the alias.
 
-    The raw text fields are written unchanged in the file's own column order;
-    the input tables are not modified.  Returns the repair list.
+    The raw text fields are written unchanged in the file's own column order, so that
+    :func:`cgmspark.sources.folders.read_export_folders` loads the repaired files; the input tables are not modified.
+    Returns the repair list.
     """
-    fixes = ingest.repair_headers(files, rows)
-    header_order = files.select("file_id", ingest.header_fields().alias("_fields"))
-    raw_cols = {
-        "EventDateTime": "event_date_time", "DeviceMode": "device_mode", "BolusType": "bolus_type",
-        "Basal": "basal", "CorrectionDelivered": "correction_delivered",
-        "TotalBolusInsulinDelivered": "total_bolus_insulin_delivered", "FoodDelivered": "food_delivered",
-        "CarbSize": "carb_size", "CGM": "cgm", "Readings (CGM / BGM)": "cgm",
-    }
-    lookup = F.create_map(*[x for k, v in raw_cols.items() for x in (F.lit(k), F.lit(v))])
-    j = rows.join(broadcast_if_small(fixes.select("file_id", "subject_id", "new_header")), "file_id").join(
-        broadcast_if_small(header_order), "file_id"
-    )
-    values = F.map_from_arrays(
-        F.array(*[F.lit(v) for v in dict.fromkeys(raw_cols.values())]),
-        F.array(*[F.coalesce(F.col(v), F.lit("")) for v in dict.fromkeys(raw_cols.values())]),
-    )
-    line = F.array_join(F.transform("_fields", lambda f: F.coalesce(F.element_at(values, F.element_at(lookup, f)), F.lit(""))), ",")
-    header_rows = fixes.select("subject_id", "file_id", F.lit(0).cast("bigint").alias("line_no"), F.col("new_header").alias("value"))
-    body = j.select("subject_id", "file_id", "line_no", line.alias("value"))
-    (
-        header_rows.unionByName(body)
-        .repartition("subject_id", "file_id")
-        .sortWithinPartitions("subject_id", "file_id", "line_no")
-        .select("subject_id", "file_id", "value")
-        .write.mode("errorifexists")
-        .partitionBy("subject_id", "file_id")
-        .text(out)
-    )
+    fixes = materialize(ingest.repair_headers(files, rows))
+    repaired = files.drop("header").join(broadcast_if_small(fixes.select("file_id", F.col("new_header").alias("header"))), "file_id")
+    write_export_folders(repaired, rows, out)
     return fixes
 
 
+def ingest_folders(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Load a cohort from its subject folders of CSV files into a readings table under ``out``.
+
+    Writes ``out/readings`` (one folder per subject, rows in order) and ``out/rejected`` (each file that was skipped, with
+    its reason), and returns the published readings.
+    """
+    ex = read_export_folders(spark, source)
+    checks = materialize(ingest.file_validation(ex.files, ex.rows))
+    skipped = checks.where("status = 'rejected'").join(ex.files, "file_id")
+    skipped.select("file_id", "subject_folder", "file_name", "header", "reason", "missing").write.parquet(_path(out, "rejected"))
+    accepted = checks.where("status <> 'rejected'").select("file_id", F.col("subject_id").cast("bigint"))
+    _write_readings(ingest.build_readings(ex.files, ex.rows, accepted), _path(out, "readings"))
+    return _read_readings(spark, _path(out, "readings"))
+
+
 # ---------------------------------------------------------------------------
 # Incremental ingest.
 # ---------------------------------------------------------------------------

@@ -8,6 +8,8 @@ statistics start from (the patient summary) are shared the same way.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cgmspark.operators import attributions, episodes, evaluation, features, fhi
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 from cgmspark.streaming import feed
+from cgmspark.streaming import risk as live_risk
 
 
 def _r(spark: SparkSession, root: str) -> DataFrame:
@@ -559,26 +562,51 @@ def tier_box(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------
 
 
-def _feed(spark: SparkSession, root: str):
-    def build():
+def _landed_feed(spark: SparkSession, root: str) -> str:
+    """The folder of the streaming jobs, with the feed's messages landed.
+
+    The stored feed has ended, so a heartbeat behind its last message closes it. The jobs take all files in one batch.
+    """
+
+    def build() -> str:
         out = jobs.new_output_dir(spark, "feed")
-        landing = feed.land_feed(catalog.table(spark, root, "sensor_feed"), f"{out}/landing")
-        return feed.run_feed_pipeline(spark, landing, f"{out}/stores", max_files_per_trigger=1)
+        messages = feed.land_messages(spark, _feed_source(root), out)
+        last = messages.agg(F.max(F.greatest("reading_at", "received_at"))).first()[0] or datetime(1970, 1, 1)
+        feed.send_heartbeat(spark, out, str(last + timedelta(days=2)))
+        return out
 
-    return catalog.memo(spark, root, "feed_stores", build)
+    return catalog.memo(spark, root, "feed", build)
+
+
+def _feed_source(root: str) -> str:
+    """The feed table as a pattern, which a stream reads whether the table is one file or a folder."""
+    return f"{root.rstrip('/')}/sensor_feed[.]parquet"
 
 
 def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _feed(spark, root).message_table()
+    """The message table: every message once."""
+    return spark.read.parquet(f"{_landed_feed(spark, root)}/messages")
 
 
 def stream_range_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return _feed(spark, root).range_monitor()
+    """Hourly time in range of every subject, each hour written once it can no longer change."""
+    return feed.monitor_range(spark, _landed_feed(spark, root))
 
 
 def stream_hypo_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _feed(spark, root).hypo_alerts()
+    """An alert for each onset of low glucose in the live readings."""
+    return feed.hypo_alerts(feed.settle_readings(spark, _landed_feed(spark, root), "readings", F.lit(True)))
 
 
 def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
-    return _feed(spark, root).feed_quality()
+    """Daily delivery quality of every sensor."""
+    return feed.rate_deliveries(spark, _feed_source(root), _landed_feed(spark, root))
+
+
+def live_hypo_risk(spark: SparkSession, root: str) -> DataFrame:
+    """A score for a low in the next 30 minutes at every live reading, from a model trained on the exports."""
+    out = _landed_feed(spark, root)
+    model = f"{jobs.new_output_dir(spark, 'live-risk')}/model"
+    live_risk.fit_live_risk(onset_training_table(spark, root)).write().save(model)
+    feed.settle_readings(spark, out, "glucose_readings", F.col("glucose_mgdl").isNotNull())
+    return live_risk.score_live_readings(spark, out, "glucose_readings", model)

@@ -1,36 +1,31 @@
-"""Structured Streaming jobs over the live sensor message feed.
-
-One streaming query reads the feed in arrival order and, in each micro-batch
-(``foreachBatch``), maintains four stores under an output root:
-
-* ``messages/`` -- the message table, one row per distinct ``msg_id``.  A batch
-  drops copies within itself and anti-joins its ids against earlier batches'
-  rows (only the batch's own ids are looked up);
-* ``raw_counts/`` -- rows per sensor and day, copies included;
-* ``windows/`` -- hourly time-in-range per subject: the windows a batch touches
-  are recomputed exactly from the message table, so late messages (kept up to
-  two hours after their reading) update their window; a window is marked final
-  once the feed's event time has passed its end plus the lateness bound;
-* ``alerts/`` -- low-glucose onsets: for each subject a batch touches, onsets
-  are recomputed from that subject's first new reading onward (with the reading
-  just before it), and replace what earlier batches said for that stretch.
-
-Every store is written to a folder named after the micro-batch id with
-overwrite semantics, so a batch retried after a failure rewrites exactly the
-same data; together with the stream checkpoint this gives exactly-once results
-across stops and restarts.  Final answers are views over the stores.
+"""Streaming jobs over the live sensor message feed.
+
+:func:`land_messages` writes the message table: each message once, however often it was delivered. The other jobs read
+that table as a stream of their own and write their results to further tables:
+
+* :func:`monitor_range` -- hourly time in range per subject; a window is written once, when its lateness bound has passed;
+* :func:`settle_readings` -- each subject's readings in time order, with the readings before them, as soon as no late
+  message can come between; onsets of low glucose and live risk scores are plain projections of it;
+* :func:`rate_deliveries` -- daily delivery quality per sensor, from the raw feed.
+
+Progress, deduplication, windows and per-subject readings are kept by Structured Streaming in each job's checkpoint, so
+a restarted job goes on where it stopped and no batch reads earlier messages again. How far time has moved is told by the
+messages themselves and, when a feed pauses or ends, by :func:`send_heartbeat`.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cgmspark.constants import THRESHOLDS
 from cgmspark.functions.columns import count_if
-from cgmspark.operators.sizing import MAX_BROADCAST_ROWS
 
 FEED_SCHEMA = Ty.StructType(
     [
@@ -45,12 +40,19 @@ FEED_SCHEMA = Ty.StructType(
         Ty.StructField("payload_version", Ty.IntegerType()),
     ]
 )
+HEARTBEAT = "heartbeat"
 
+# Range windows take messages up to this long after their reading; clocks may run ahead by the skew.
 LATENESS = "2 hours"
-MESSAGES_DDL = (
-    "msg_id long, device_serial string, subject_id long, reading_at timestamp_ntz, received_at timestamp_ntz, "
-    "glucose_mgdl double, trend string, status string, payload_version int, batch long"
-)
+SKEW = "15 minutes"
+# A reading is settled when no message this late can come any more.
+SETTLING = "12 hours"
+# Copies of a message carry the same arrival time; ids are remembered this long after it.
+REDELIVERY = "1 day"
+
+HISTORY = 6
+SETTLED_DDL = "subject_id long, msg_id long, reading_at timestamp_ntz, glucose_mgdl double, latency_sec long, before array<double>"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 T = THRESHOLDS
 
 
@@ -58,228 +60,202 @@ def _p(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def wall_clock_micros(wall_clock: str) -> Column:
+    """Microseconds from 1970 to a wall-clock time, whatever the session's time zone."""
+    c = F.col(wall_clock)
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+    return (F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + (seconds * 1_000_000).cast("long")).cast("long")
+
+
+def as_instant(wall_clock: str) -> Column:
+    """A wall-clock time as the instant it names in UTC, which watermarks need."""
+    return F.timestamp_micros(wall_clock_micros(wall_clock))
 
 
-def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The sensor feed as a stream (Parquet files under ``source``)."""
-    r = spark.readStream.schema(FEED_SCHEMA)
+def as_wall_clock(instant: str) -> Column:
+    """The wall-clock time of an instant made by :func:`as_instant`."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
+def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``source`` (a folder or pattern) as a stream of messages."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source)
-
-
-class FeedStores:
-    """The four batch-id-partitioned stores and the views that answer from them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._held: list[DataFrame] = []
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        """``df`` persisted for this micro-batch and marked for broadcast when its row count is within the bound."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(kept)
-        return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        path = _p(self.root, name)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", path).parquet(path)
-
-    def messages(self, before_batch: int | None = None) -> DataFrame:
-        df = self._read("messages", MESSAGES_DDL)
-        if before_batch is not None:
-            df = df.where(F.col("batch") < before_batch)
-        return df
-
-    # -- micro-batch ---------------------------------------------------------------
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch into the stores (idempotent for a given batch id)."""
-        batch = batch.persist()
-        day = F.to_date("received_at")
-        (
-            batch.groupBy("device_serial", day.alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").parquet(_p(self.root, "raw_counts", f"batch={batch_id}"))
-        )
-        distinct = batch.dropDuplicates(["msg_id"])
-        ids = distinct.select("msg_id")
-        lo, hi = distinct.agg(F.min("msg_id"), F.max("msg_id")).first()
-        earlier = (
-            self.messages(before_batch=batch_id)
-            .where(F.col("msg_id").between(lo, hi))
-            .join(self._small(ids), "msg_id", "left_semi")
-            .select("msg_id")
-        )
-        new = distinct.join(earlier, "msg_id", "left_anti").persist()
-        new.write.mode("overwrite").parquet(_p(self.root, "messages", f"batch={batch_id}"))
-        self._windows(new, batch_id)
-        self._alerts(new, batch_id)
-        new.unpersist()
-        batch.unpersist()
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
-
-    def _kept(self, df: DataFrame) -> DataFrame:
-        return df.where((F.col("status") == "ok") & F.col("subject_id").isNotNull())
-
-    def _windows(self, new: DataFrame, batch_id: int) -> None:
-        kept_new = self._kept(new).where(F.col("received_at") <= F.col("reading_at") + F.expr(f"INTERVAL {LATENESS}"))
-        touched = kept_new.select("subject_id", F.date_trunc("hour", "reading_at").alias("window_start")).distinct()
-        first = touched.agg(F.min("window_start")).first()[0]
-        msgs = self._kept(self.messages()).where(
-            (F.col("received_at") <= F.col("reading_at") + F.expr(f"INTERVAL {LATENESS}"))
-            & (F.col("reading_at") >= F.lit(first).cast("timestamp_ntz"))
-        )
-        w = msgs.withColumn("window_start", F.date_trunc("hour", "reading_at")).join(
-            self._small(touched), ["subject_id", "window_start"], "left_semi"
-        )
-        g = F.col("glucose_mgdl")
-        n = F.count(F.lit(1))
-        hi = self.messages().agg(F.max("reading_at").alias("_wm")).first()["_wm"]
-        out = w.groupBy("subject_id", "window_start").agg(
-            n.alias("n"), F.avg(g).alias("mean_glucose"),
-            (count_if((g >= T.low) & (g <= T.high)) * 100.0 / n).alias("tir"),
-            (count_if(g < T.low) * 100.0 / n).alias("tbr"),
-            (count_if(g > T.high) * 100.0 / n).alias("tar"),
-        ).select(
-            "subject_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            "n", "mean_glucose", "tir", "tbr", "tar",
-            ((F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATENESS}"))
-             <= F.lit(hi).cast("timestamp_ntz")).alias("final"),
-            F.lit(batch_id).alias("batch"),
-        )
-        out.write.mode("overwrite").parquet(_p(self.root, "windows", f"batch={batch_id}"))
-
-    def _alerts(self, new: DataFrame, batch_id: int) -> None:
-        key = F.struct("reading_at", "msg_id")
-        starts = self._small(self._kept(new).groupBy("subject_id").agg(F.min(key).alias("from_key")))
-        msgs = self._kept(self.messages()).join(starts, "subject_id")
-        before = msgs.where(key < F.col("from_key")).groupBy("subject_id").agg(
-            F.max_by(F.struct("reading_at", "msg_id", "glucose_mgdl", "received_at"), key).alias("r")
-        ).select("subject_id", "r.*")
-        after = msgs.where(key >= F.col("from_key")).select("subject_id", "reading_at", "msg_id", "glucose_mgdl", "received_at")
-        rows = after.unionByName(before).join(starts, "subject_id")
-        w = Window.partitionBy("subject_id").orderBy("reading_at", "msg_id")
-        g = F.col("glucose_mgdl")
-        onsets = rows.withColumn("_prev", F.lag(g).over(w)).where(
-            (F.struct("reading_at", "msg_id") >= F.col("from_key")) & (g < T.low) & (F.col("_prev") >= T.low)
-        )
-        onsets.select(
-            "subject_id", "msg_id", "reading_at", "glucose_mgdl",
-            F.timestamp_diff("SECOND", "reading_at", "received_at").cast("bigint").alias("latency_sec"),
-            F.lit(batch_id).alias("batch"),
-        ).write.mode("overwrite").parquet(_p(self.root, "alerts", f"batch={batch_id}"))
-        starts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _p(self.root, "alert_ranges", f"batch={batch_id}")
-        )
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
-    # -- views ----------------------------------------------------------------------
 
-    def message_table(self) -> DataFrame:
-        return self.messages().drop("batch")
+def send_heartbeat(spark: SparkSession, root: str, until: str) -> None:
+    """Tell the jobs under ``root`` that time has moved to ``until``, so that what waits for late messages is settled.
 
-    def range_monitor(self) -> DataFrame:
-        win = self._read(
-            "windows",
-            "subject_id long, window_start timestamp_ntz, window_end timestamp_ntz, n long, mean_glucose double, "
-            "tir double, tbr double, tar double, final boolean, batch long",
-        )
-        latest = win.groupBy("subject_id", "window_start").agg(F.max("batch").alias("batch"))
-        return win.join(latest, ["subject_id", "window_start", "batch"]).select(
-            "subject_id", "window_start", "window_end", "n", "mean_glucose", "tir", "tbr", "tar"
-        )
+    Send it only when the messages before it have been processed; later ones that are older count as too late.
+    """
+    beat = spark.range(1).select(
+        *[
+            F.lit({"reading_at": until, "received_at": until, "status": HEARTBEAT}.get(f.name)).cast(f.dataType).alias(f.name)
+            for f in FEED_SCHEMA
+        ]
+    )
+    beat.coalesce(1).write.mode("append").parquet(_p(root, "heartbeats"))
 
-    def hypo_alerts(self) -> DataFrame:
-        alerts = self._read(
-            "alerts", "subject_id long, msg_id long, reading_at timestamp_ntz, glucose_mgdl double, latency_sec long, batch long"
-        )
-        ranges = self._read("alert_ranges", "subject_id long, from_key struct<reading_at:timestamp_ntz,msg_id:bigint>, batch long")
-        replaced = alerts.alias("a").join(
-            ranges.alias("r"),
-            (F.col("a.subject_id") == F.col("r.subject_id"))
-            & (F.col("r.batch") > F.col("a.batch"))
-            & (F.struct(F.col("a.reading_at"), F.col("a.msg_id")) >= F.col("r.from_key")),
-            "left_semi",
-        )
-        return alerts.join(replaced, ["subject_id", "msg_id", "batch"], "left_anti").select(
-            "subject_id", "msg_id", "reading_at", "glucose_mgdl", "latency_sec"
-        )
 
-    def feed_quality(self) -> DataFrame:
-        raw = self._read("raw_counts", "device_serial string, day date, n_rows long, batch long").groupBy(
-            "device_serial", "day"
-        ).agg(F.sum("n_rows").alias("n_rows"))
-        m = self.message_table()
-        ten = F.expr("INTERVAL 10 MINUTES")
-        distinct = m.groupBy("device_serial", F.to_date("received_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("n_distinct"),
-            count_if(F.col("received_at") > F.col("reading_at") + ten).alias("n_late"),
-            count_if(F.col("received_at") < F.col("reading_at")).alias("n_skewed"),
-            count_if(F.col("status") != "ok").alias("n_not_ok"),
-            count_if(F.col("subject_id").isNull()).alias("n_unpaired"),
+def _with_heartbeats(messages: DataFrame, root: str, column: str, delay: str) -> DataFrame:
+    """``messages`` with an ``event_time`` that heartbeats move on too."""
+    beats = messages.sparkSession.readStream.schema(FEED_SCHEMA).parquet(_p(root, "heartbeats"))
+    return messages.unionByName(beats).withColumn("event_time", as_instant(column)).withWatermark("event_time", delay)
+
+
+def _after_watermark(condition: Column) -> Column:
+    """``condition`` tied to the event time: Spark would otherwise drop heartbeats before they move the watermark."""
+    return F.when(F.col("event_time").isNotNull(), condition)
+
+
+def append_new(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Process everything that has arrived since the last run and append the new rows to ``root/table``."""
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", _p(root, table))
+        .option("checkpointLocation", _p(root, "_checkpoints", table))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(_p(root, table))
+
+
+def land_messages(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append new messages to ``root/messages``, each ``msg_id`` once; returns the message table."""
+    feed = read_feed(spark, source, max_files_per_trigger).withColumn("arrival", as_instant("received_at"))
+    once = feed.withWatermark("arrival", REDELIVERY).dropDuplicates(["msg_id", "arrival"])
+    return append_new(once.select(*FEED_SCHEMA.fieldNames()), root, "messages")
+
+
+def monitor_range(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append closed hourly windows of every subject to ``root/windows``; returns all windows written so far.
+
+    Messages that came more than two hours after their reading are left out, so a window is complete, and written,
+    when that long has passed since its end.
+    """
+    g, n = F.col("glucose_mgdl"), F.count(F.lit(1))
+    in_time = F.col("received_at") <= F.col("reading_at") + F.expr(f"INTERVAL {LATENESS}")
+    messages = _with_heartbeats(read_feed(spark, _p(root, "messages"), max_files_per_trigger), root, "reading_at", f"{LATENESS} {SKEW}")
+    windows = (
+        messages.where(_after_watermark((F.col("status") == "ok") & F.col("subject_id").isNotNull() & in_time))
+        .groupBy("subject_id", F.window("event_time", "1 hour").alias("hour"))
+        .agg(
+            n.alias("n"),
+            F.avg(g).alias("mean_glucose"),
+            (count_if((g >= T.low) & (g <= T.high)) * 100.0 / n).alias("tir"),
+            (count_if(g < T.low) * 100.0 / n).alias("tbr"),
+            (count_if(g > T.high) * 100.0 / n).alias("tar"),
         )
-        return raw.join(distinct, ["device_serial", "day"]).select(
-            "device_serial", "day", F.col("n_rows").cast("bigint"),
-            (F.col("n_rows") - F.col("n_distinct")).cast("bigint").alias("n_duplicates"),
-            "n_late", "n_skewed", "n_not_ok", "n_unpaired",
+        .select(
+            "subject_id", as_wall_clock("hour.start").alias("window_start"), as_wall_clock("hour.end").alias("window_end"),
+            "n", "mean_glucose", "tir", "tbr", "tar",
         )
+    )
+    return append_new(windows, root, "windows")
 
 
-def land_feed(feed: DataFrame, landing: str, n_files: int | None = None, rows_per_file: int = 1_000_000) -> str:
-    """Replay a stored feed table as arrival-ordered files in ``landing`` (a new folder) for the stream to pick up.
+class ReadingSettler(StatefulProcessor):
+    """Holds a subject's readings until the watermark passes them, then gives them out in order.
 
-    Rows are range-partitioned on ``msg_id`` (arrival order) into ``n_files``
-    files, each written by its own job so file times follow arrival order
-    and reading only its own range from a staging folder beside ``landing``;
-    with ``max_files_per_trigger=1`` each file becomes one micro-batch. Without
-    ``n_files`` there are at least four, and enough for about ``rows_per_file``
-    rows each, so that no task writes more as the feed grows.
+    Each reading comes with up to ``HISTORY`` glucose values before it, oldest first. State is one subject's readings of
+    the last hours, a few lists however many messages they hold.
     """
-    if n_files is None:
-        n_files = max(4, -(-feed.count() // rows_per_file))
-    ranged = feed.select(*FEED_SCHEMA.fieldNames()).repartitionByRange(n_files, "msg_id").withColumn(
-        "_part", F.spark_partition_id()
-    )
-    staged = f"{landing.rstrip('/')}-staged"
-    ranged.write.mode("errorifexists").partitionBy("_part").parquet(staged)
-    fixed = feed.sparkSession.read.schema(ranged.schema).parquet(staged)
-    for i in range(n_files):
-        fixed.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("errorifexists").parquet(
-            _p(landing, f"part-{i:05d}")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "at array<long>, msg_id array<long>, glucose array<double>, latency array<long>")
+        self.before = handle.getValueState("before", "glucose array<double>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows))
+        self.waiting.appendValue(tuple(new[c].tolist() for c in ("at", "msg_id", "glucose_mgdl", "latency_sec")))
+        yield from self._settle(key, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._settle(key, timerValues)
+
+    def close(self) -> None:
+        pass
+
+    def _settle(self, key, timers) -> Iterator[pd.DataFrame]:
+        lists = list(self.waiting.get())
+        held = pd.DataFrame({c: np.concatenate([np.asarray(part[i], t) for part in lists]) if lists else np.zeros(0, t)
+                             for i, (c, t) in enumerate([("at", "i8"), ("msg_id", "i8"), ("glucose", "f8"), ("latency", "i8")])})
+        held = held.sort_values(["at", "msg_id"], ignore_index=True)
+        done = int(np.searchsorted(held["at"], timers.getCurrentWatermarkInMs() * 1000, "right"))
+        rest = held.iloc[done:]
+        self.waiting.clear()
+        if len(rest):
+            self.waiting.appendValue(tuple(rest[c].tolist() for c in held))
+            self.handle.registerTimer(int(rest["at"].iloc[-1] // 1000) + 1)
+        if not done:
+            return
+        known = self.before.get()
+        earlier = [np.nan if v is None else v for v in known[0]] if known else []
+        values = np.concatenate([np.asarray(earlier, "f8"), held["glucose"].iloc[:done]])
+        self.before.update(([*map(float, values[-HISTORY:])],))
+        ends = range(len(earlier), len(values))
+        yield pd.DataFrame({
+            "subject_id": key[0],
+            "msg_id": held["msg_id"].iloc[:done],
+            "reading_at": held["at"].iloc[:done].to_numpy().astype("datetime64[us]"),
+            "glucose_mgdl": held["glucose"].iloc[:done],
+            "latency_sec": held["latency"].iloc[:done],
+            "before": [values[max(0, end - HISTORY) : end] for end in ends],
+        })
+
+
+def settle_readings(spark: SparkSession, root: str, table: str, kept: Column, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the readings that no late message can change any more to ``root/table``; returns all of them so far.
+
+    Takes paired messages with status ok that meet ``kept``. ``before`` holds the subject's up to six glucose values
+    before a reading, by reading time and then ``msg_id``; a missing value is NaN.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    messages = _with_heartbeats(read_feed(session, _p(root, "messages"), max_files_per_trigger), root, "reading_at", SETTLING)
+    settled = (
+        messages.where(_after_watermark((F.col("status") == "ok") & F.col("subject_id").isNotNull() & kept))
+        .select(
+            "subject_id", "msg_id", "glucose_mgdl", "event_time", F.unix_micros("event_time").alias("at"),
+            ((wall_clock_micros("received_at") - wall_clock_micros("reading_at")) / 1_000_000).cast("long").alias("latency_sec"),
         )
-    return _p(landing, "*")
+        .groupBy("subject_id")
+        .transformWithStateInPandas(ReadingSettler(), outputStructType=SETTLED_DDL, outputMode="Append", timeMode="EventTime")
+    )
+    append_new(settled, root, table)
+    return spark.read.schema(SETTLED_DDL).parquet(_p(root, table))
 
 
-def run_feed_pipeline(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-) -> FeedStores:
-    """Run the feed pipeline over everything currently in ``source`` (available-now trigger) and return its stores.
+def hypo_alerts(settled: DataFrame) -> DataFrame:
+    """The onsets of low glucose among settled readings: a low one whose predecessor is not low."""
+    g, previous = F.col("glucose_mgdl"), F.try_element_at("before", F.lit(-1))
+    onset = (g < T.low) & (previous >= T.low) & ~F.isnan(previous)
+    return settled.where(onset).select("subject_id", "msg_id", "reading_at", "glucose_mgdl", "latency_sec")
 
-    Rerunning with the same ``root`` resumes from the checkpoint and only reads
-    files that arrived since.
-    """
-    stores = FeedStores(spark, root)
-    q = (
-        read_feed_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(stores.process)
-        .option("checkpointLocation", _p(root, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+
+def rate_deliveries(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append finished days of every sensor's delivery quality to ``root/deliveries``; returns all days so far."""
+    feed = _with_heartbeats(read_feed(spark, source, max_files_per_trigger), root, "received_at", SKEW)
+    day = F.window("event_time", "1 day").alias("day")
+    messages = feed.where(_after_watermark(F.col("status") != HEARTBEAT)).groupBy("device_serial", day, "msg_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ("subject_id", "reading_at", "received_at", "status")],
+    )
+    late = F.col("received_at") > F.col("reading_at") + F.expr("INTERVAL 10 MINUTES")
+    days = messages.groupBy("device_serial", "day").agg(
+        F.sum("copies").alias("n_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_duplicates"),
+        count_if(late).alias("n_late"),
+        count_if(F.col("received_at") < F.col("reading_at")).alias("n_skewed"),
+        count_if(F.col("status") != "ok").alias("n_not_ok"),
+        count_if(F.col("subject_id").isNull()).alias("n_unpaired"),
     )
-    q.awaitTermination()
-    return stores
+    counts = ["n_rows", "n_duplicates", "n_late", "n_skewed", "n_not_ok", "n_unpaired"]
+    return append_new(days.select("device_serial", as_wall_clock("day.start").cast("date").alias("day"), *counts), root, "deliveries")
 
 
 # DuckDB reference statements over the sensor_feed view.

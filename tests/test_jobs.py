@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cgmspark.functions import distributions as dist
-from cgmspark.operators import evaluation, features, models, stats
+from cgmspark.operators import evaluation, features, ingest, models, stats
 from cgmspark.plans import jobs
 from cgmspark.plans import queries as q
 from cgmspark.sources.exports import read_exports
-from cgmspark.streaming import feed
+from cgmspark.sources.folders import read_export_folders, write_export_folders
 from conftest import duck
 from cgmspark.operators.ingest import INGEST_EXPORTS_SQL
 from helpers import same_rows
@@ -41,9 +41,36 @@ def test_publish_readings_writes_reports(spark, small, tmp_out):
     assert r.count() == duck(small, INGEST_EXPORTS_SQL).shape[0]
     quarantine = spark.read.parquet(os.path.join(tmp_out, "quarantine")).collect()
     assert {x.reason for x in quarantine} <= {"bad_folder", "not_csv", "missing_columns", "no_rows", "no_cgm"}
-    repaired = spark.read.text(os.path.join(tmp_out, "repaired"))
-    headers = repaired.where(F.col("value").startswith("EventDateTime")).collect()
-    assert all("Readings (CGM / BGM)" not in h.value and "CGM" in h.value.split(",") for h in headers)
+    repaired = read_export_folders(spark, os.path.join(tmp_out, "repaired"))
+    headers = [h.header.split(",") for h in repaired.files.collect()]
+    assert headers and all("Readings (CGM / BGM)" not in h and "CGM" in h for h in headers)
+
+
+# An invented export whose fields hold commas, quotes, line breaks, blanks and letters beyond ASCII.
+HARD_FIELDS = {"device_mode": "sleep, auto", "bolus_type": 'Meal "late"\r\nwith Müsli\n', "cgm": " 110 "}
+
+
+def test_repaired_files_load_again(spark, small, tmp_out):
+    ex = read_exports(spark, small)
+    fixable = q.file_validation(spark, small).where("status = 'repairable'").select("file_id")
+    files = ex.files.join(fixable, "file_id")
+    rows = ex.rows.withColumns({k: F.when(F.col("line_no") % 3 == 0, F.lit(v)).otherwise(F.col(k)) for k, v in HARD_FIELDS.items()})
+    jobs.write_repaired_files(files, rows, f"{tmp_out}/repaired")
+    again = read_export_folders(spark, f"{tmp_out}/repaired")
+    checks = ingest.file_validation(again.files, again.rows).collect()
+    assert len(checks) == fixable.count() > 0 and {r.status for r in checks} == {"accepted"}
+    expected = ingest.build_readings(files, rows)
+    same_rows(ingest.build_readings(again.files, again.rows).toPandas(), expected.toPandas(), ["file_id", "line_no"])
+    assert expected.where(F.col("bolus_type").contains("Müsli")).count() > 0
+
+
+def test_folders_give_the_same_readings_as_the_tables(spark, small, tmp_out):
+    ex = read_exports(spark, small)
+    write_export_folders(ex.files, ex.rows, f"{tmp_out}/tree")
+    got = jobs.ingest_folders(spark, f"{tmp_out}/tree", f"{tmp_out}/out")
+    same_rows(got.toPandas(), duck(small, INGEST_EXPORTS_SQL), ["file_id", "line_no"])
+    reasons = {r.file_id: r.reason for r in ingest.rejected_files(ex.files, ex.rows).collect()}
+    assert reasons and {r.file_id: r.reason for r in spark.read.parquet(f"{tmp_out}/out/rejected").collect()} == reasons
 
 
 def test_dashboard_extracts_round_trip(spark, small, tmp_out):
@@ -52,16 +79,6 @@ def test_dashboard_extracts_round_trip(spark, small, tmp_out):
     assert out["cohort_overview"].count() == 1
 
 
-def test_stream_restart_gives_the_same_tables(spark, small, tmp_out):
-    src = spark.read.parquet(os.path.join(small, "sensor_feed.parquet"))
-    landing = os.path.join(tmp_out, "landing")
-    pattern = feed.land_feed(src, landing, n_files=3)
-    stores = os.path.join(tmp_out, "stores")
-    feed.run_feed_pipeline(spark, pattern, stores, max_files_per_trigger=1)
-    again = feed.run_feed_pipeline(spark, pattern, stores, max_files_per_trigger=1)
-    same_rows(again.message_table().toPandas(), duck(small, feed.FEED_INGEST_SQL), ["msg_id"])
-
-
 def test_auc_and_average_precision(spark):
     scored = spark.createDataFrame(
         [("m", 0, 0.1), ("m", 0, 0.4), ("m", 1, 0.35), ("m", 1, 0.8)], "model string, label int, score double"
@@ -158,11 +175,3 @@ def test_forecast_split_and_normalisation(spark, small):
     assert set(map(tuple, again[again.is_test][["subject_id", "t"]].values)) == set(
         map(tuple, pdf[pdf.is_test][["subject_id", "t"]].values)
     )
-
-
-def test_a_longer_feed_lands_in_more_files(spark, small, tmp_out):
-    src = spark.read.parquet(f"{small}/sensor_feed.parquet")
-    rows = src.count()
-    pattern = feed.land_feed(src, f"{tmp_out}/landing", rows_per_file=-(-rows // 8))
-    sizes = [r["count"] for r in spark.read.parquet(pattern).groupBy(F.input_file_name()).count().collect()]
-    assert sum(sizes) == rows and len(sizes) == 8 and max(sizes) < rows / 4
