@@ -57,6 +57,13 @@ def parse_timestamp(c: str | Column) -> Column:
     return F.coalesce(iso, us)
 
 
+def wall_clock_micros(wall_clock: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, whatever the session's time zone."""
+    c = _col(wall_clock)
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+    return (F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + (seconds * 1_000_000).cast("long")).cast("long")
+
+
 def subject_from_folder(c: str | Column) -> Column:
     """Subject number from a folder named 'Subject <n>'; null for any other folder."""
     digits = F.regexp_extract(_col(c), _FOLDER, 1)

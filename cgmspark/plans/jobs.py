@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
-from cgmspark.operators import episodes, features, fhir, ingest, metrics, models, readings as readings_ops, risk, text
+from cgmspark.operators import agreement, cleaning, episodes, features, fhir, ingest, metrics, models, readings as readings_ops, risk, text
 from cgmspark.operators.sequence import number_rows
 from cgmspark.operators.sizing import broadcast_if_small, materialize
 from cgmspark.sources.folders import read_export_folders, write_export_folders
@@ -129,6 +129,24 @@ def ingest_folders(spark: SparkSession, source: str, out: str) -> DataFrame:
     return _read_readings(spark, _path(out, "readings"))
 
 
+def publish_clean_readings(readings: DataFrame, out: str) -> DataFrame:
+    """Write the readings without copies to ``out/readings`` and return them.
+
+    ``out/untimed`` holds the readings without a time, ``out/removed_copies`` the number of copies dropped per subject.
+    """
+    cleaning.clean_readings(readings).write.parquet(_path(out, "readings"))
+    cleaned = readings.sparkSession.read.parquet(_path(out, "readings"))
+    readings.where("ts is null").write.parquet(_path(out, "untimed"))
+    cleaning.removed_copies(cleaned).write.parquet(_path(out, "removed_copies"))
+    return cleaned
+
+
+def compare_sources(messages: DataFrame, cleaned: DataFrame, out: str) -> DataFrame:
+    """Pair live with exported readings, write the pairs to ``out/pairs`` and return each subject's agreement."""
+    agreement.nearest_readings(messages, cleaned).write.parquet(_path(out, "pairs"))
+    return agreement.sensor_agreement(messages.sparkSession.read.parquet(_path(out, "pairs")))
+
+
 # ---------------------------------------------------------------------------
 # Incremental ingest.
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cgmspark.operators import attributions, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
+from cgmspark.operators import agreement, attributions, doses, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 from cgmspark.streaming import feed
@@ -467,6 +467,30 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_ingest(spark, files, rows, jobs.new_output_dir(spark, "incremental"))
 
 
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings, each counted once."""
+    return catalog.memo(
+        spark, root, "clean_readings",
+        lambda: jobs.publish_clean_readings(_r(spark, root), jobs.new_output_dir(spark, "clean")),
+    )
+
+
+def insulin_on_board(spark: SparkSession, root: str) -> DataFrame:
+    """Insulin and carbohydrate still active at every reading."""
+    return doses.active_doses(clean_readings(spark, root))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Live and exported readings by subject and day."""
+    return agreement.feed_reconciliation(catalog.table(spark, root, "sensor_feed"), clean_readings(spark, root))
+
+
+def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well live readings agree with the exported ones nearest in time."""
+    out = jobs.new_output_dir(spark, "agreement")
+    return jobs.compare_sources(catalog.table(spark, root, "sensor_feed"), clean_readings(spark, root), out)
+
+
 # --- cohort statistics -------------------------------------------------------------
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as Ty
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cgmspark.constants import THRESHOLDS
-from cgmspark.functions.columns import count_if
+from cgmspark.functions.columns import count_if, wall_clock_micros
 
 FEED_SCHEMA = Ty.StructType(
     [
@@ -60,13 +60,6 @@ def _p(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def wall_clock_micros(wall_clock: str) -> Column:
-    """Microseconds from 1970 to a wall-clock time, whatever the session's time zone."""
-    c = F.col(wall_clock)
-    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
-    return (F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + (seconds * 1_000_000).cast("long")).cast("long")
-
-
 def as_instant(wall_clock: str) -> Column:
     """A wall-clock time as the instant it names in UTC, which watermarks need."""
     return F.timestamp_micros(wall_clock_micros(wall_clock))
