@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from cgmspark.operators import agreement, cleaning, episodes, features, fhir, ingest, metrics, models, readings as readings_ops, risk, text
-from cgmspark.operators.sequence import number_rows
 from cgmspark.operators.sizing import broadcast_if_small, materialize
 from cgmspark.sources.folders import read_export_folders, write_export_folders
 
@@ -147,127 +146,6 @@ def compare_sources(messages: DataFrame, cleaned: DataFrame, out: str) -> DataFr
     return agreement.sensor_agreement(messages.sparkSession.read.parquet(_path(out, "pairs")))
 
 
-# ---------------------------------------------------------------------------
-# Incremental ingest.
-# ---------------------------------------------------------------------------
-
-
-class IncrementalReadings:
-    """A readings table that grows one batch of newly exported files at a time.
-
-    Layout under ``root``: ``data/<snapshot>/subject_id=<n>/`` holds rewritten
-    subjects, ``commits/<k>/`` holds commit k's manifest (which snapshot holds
-    each subject, and every file id processed so far) followed by a
-    ``_COMMITTED`` marker.  A batch writes a new snapshot of only the subjects
-    that gained rows (their seq recomputed), then a new manifest; the marker is
-    the commit point.  A stop at any moment leaves the last commit intact, and a
-    rerun of the same batch finds its files already processed, so files are
-    never lost or doubled.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _latest(self) -> int | None:
-        base = _path(self.root, "commits")
-        if not _exists(self.spark, base):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(base)
-        fs = p.getFileSystem(conf)
-        done = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(_path(base, name, "_COMMITTED"))):
-                done.append(int(name))
-        return max(done) if done else None
-
-    def _manifest(self, k: int) -> tuple[DataFrame, DataFrame]:
-        base = _path(self.root, "commits", str(k))
-        return self.spark.read.parquet(_path(base, "subjects")), self.spark.read.parquet(_path(base, "files"))
-
-    def table(self) -> DataFrame:
-        """The current readings table (empty before the first commit)."""
-        k = self._latest()
-        if k is None:
-            return self.spark.createDataFrame([], READINGS_SCHEMA)
-        subjects, _ = self._manifest(k)
-        if not _exists(self.spark, _path(self.root, "data")):
-            return self.spark.createDataFrame([], READINGS_SCHEMA)
-        layout = Ty.StructType([*READINGS_SCHEMA.fields, Ty.StructField("snapshot", Ty.StringType())])
-        data = self.spark.read.schema(layout).parquet(_path(self.root, "data"))
-        return data.join(broadcast_if_small(subjects), ["subject_id", "snapshot"], "left_semi").select(
-            *READINGS_SCHEMA.fieldNames()
-        )
-
-    def processed_files(self) -> DataFrame:
-        k = self._latest()
-        if k is None:
-            return self.spark.createDataFrame([], "file_id long")
-        return self._manifest(k)[1]
-
-    def add_batch(self, files: DataFrame, rows: DataFrame) -> int:
-        """Merge one batch of export files; returns the number of new files taken in."""
-        k = self._latest()
-        done = self.processed_files()
-        new_files = files.join(done, "file_id", "left_anti")
-        new_files = materialize(new_files)
-        n_new = new_files.count()
-        if n_new == 0:
-            return 0
-        new_rows = rows.join(new_files.select("file_id"), "file_id", "left_semi")
-        accepted = materialize(ingest.accepted_files(new_files, new_rows))
-        touched = accepted.select("subject_id").distinct()
-        current = self.table()
-        old = current.join(broadcast_if_small(touched), "subject_id", "left_semi").drop("seq")
-        fresh = ingest.parse_rows(new_rows).join(broadcast_if_small(accepted), "file_id")
-        merged = number_rows(
-            old.unionByName(fresh.select(*old.columns)), ["subject_id"], ingest.reading_order(), "seq"
-        )
-        nxt = (k or 0) + 1
-        snap = f"s{nxt:06d}-{uuid.uuid4().hex[:8]}"
-        if not accepted.isEmpty():
-            _write_readings(merged, _path(self.root, "data", f"snapshot={snap}"))
-        ingest.rejected_files(new_files, new_rows).write.mode("errorifexists").parquet(
-            _path(self.root, "quarantine", snap)
-        )
-        base = _path(self.root, "commits", str(nxt))
-        if k is None:
-            prev_subjects = self.spark.createDataFrame([], "subject_id long, snapshot string")
-        else:
-            prev_subjects = self._manifest(k)[0]
-        subjects = prev_subjects.join(broadcast_if_small(touched), "subject_id", "left_anti").unionByName(
-            touched.select("subject_id", F.lit(snap).alias("snapshot"))
-        )
-        subjects.write.mode("errorifexists").parquet(_path(base, "subjects"))
-        done.unionByName(new_files.select("file_id")).write.mode("errorifexists").parquet(_path(base, "files"))
-        self.spark.createDataFrame([(nxt,)], "commit int").write.mode("errorifexists").json(_path(base, "_COMMITTED"))
-        return n_new
-
-
-def incremental_ingest(
-    spark: SparkSession, files: DataFrame, rows: DataFrame, root: str, batch_files: int | None = None
-) -> DataFrame:
-    """Take in all export files that the table under ``root`` does not hold yet, and return the table.
-
-    Everything new is one batch by default.  ``batch_files`` cuts it into smaller batches in (exported_at, file_id)
-    order, for clusters that cannot hold a whole backlog; the result is the same.  A restart resumes with the files
-    not yet recorded in the last commit.  Rejected files are listed under ``quarantine/``.
-    """
-    store = IncrementalReadings(spark, root)
-    if batch_files is None:
-        store.add_batch(files, rows)
-        return store.table()
-    ranked = number_rows(files, [], [F.col("exported_at"), F.col("file_id")], "_rank")
-    ranked = materialize(ranked.withColumn("_batch", F.floor((F.col("_rank") - 1) / batch_files)))
-    last = ranked.agg(F.max("_batch")).first()[0]
-    for b in range(0 if last is None else last + 1):
-        store.add_batch(ranked.where(F.col("_batch") == b).drop("_rank", "_batch"), rows)
-    return store.table()
-
-
 # ---------------------------------------------------------------------------
 # Dashboard extracts.
 # ---------------------------------------------------------------------------
@@ -434,16 +312,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 __all__ = [
-    "IncrementalReadings",
+    "compare_sources",
     "dashboard_extracts",
     "document_store",
     "fhir_export_job",
     "glucose_forecast_job",
     "hypo_risk_job",
-    "incremental_ingest",
+    "ingest_folders",
     "load_model_report",
     "new_output_dir",
     "patient_retrieval_job",
+    "publish_clean_readings",
     "publish_readings",
     "scenario_metrics_job",
     "what_if_job",

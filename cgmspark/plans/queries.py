@@ -18,6 +18,8 @@ from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 from cgmspark.streaming import feed
 from cgmspark.streaming import risk as live_risk
+from cgmspark.streaming.exports import DAILY_CONTROL, DAY_PROFILES, ExportTables
+from cgmspark.streaming.exports import rolling_profile as merge_profiles
 
 
 def _r(spark: SparkSession, root: str) -> DataFrame:
@@ -463,8 +465,26 @@ def dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    files, rows = _exports(spark, root)
-    return jobs.incremental_ingest(spark, files, rows, jobs.new_output_dir(spark, "incremental"))
+    """The readings table as export files arrive."""
+    tables = ExportTables(spark, root, jobs.new_output_dir(spark, "incremental"))
+    tables.update()
+    return tables.readings()
+
+
+def daily_control(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's glucose control by day, kept up to date as export files arrive."""
+    tables = ExportTables(spark, root, jobs.new_output_dir(spark, "daily-control"), (DAILY_CONTROL,))
+    tables.update()
+    return tables.summary(DAILY_CONTROL)
+
+
+def rolling_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort's glucose profile over the two weeks up to every date."""
+    out = jobs.new_output_dir(spark, "rolling-profile")
+    tables = ExportTables(spark, root, out, (DAY_PROFILES,))
+    tables.update()
+    merge_profiles(tables.summary(DAY_PROFILES)).write.parquet(f"{out}/profile")
+    return spark.read.parquet(f"{out}/profile")
 
 
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:

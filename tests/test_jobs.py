@@ -21,20 +21,6 @@ from cgmspark.operators.ingest import INGEST_EXPORTS_SQL
 from helpers import same_rows
 
 
-def test_incremental_ingest_equals_full_ingest_across_restarts(spark, small, tmp_out):
-    ex = read_exports(spark, small)
-    store = jobs.IncrementalReadings(spark, tmp_out)
-    ordered = ex.files.orderBy("exported_at", "file_id").collect()
-    ids = [r.file_id for r in ordered]
-    first, second = ids[: len(ids) // 2], ids[len(ids) // 2 :]
-    store.add_batch(ex.files.where(F.col("file_id").isin(first)), ex.rows)
-    # A restart with a fresh handle, and the same batch offered twice, must not double anything.
-    store = jobs.IncrementalReadings(spark, tmp_out)
-    assert store.add_batch(ex.files.where(F.col("file_id").isin(first)), ex.rows) == 0
-    store.add_batch(ex.files.where(F.col("file_id").isin(second)), ex.rows)
-    same_rows(store.table().toPandas(), duck(small, INGEST_EXPORTS_SQL), ["file_id", "line_no"])
-
-
 def test_publish_readings_writes_reports(spark, small, tmp_out):
     ex = read_exports(spark, small)
     r = jobs.publish_readings(spark, ex.files, ex.rows, tmp_out)

@@ -125,17 +125,6 @@ def test_early_meal_is_simulated(spark):
     assert {r.scenario_id: len(r.traj) for r in paths} == {-1: 13, 1: 13}
 
 
-def test_ingest_starts_with_rejected_files(spark, small, tmp_out):
-    ex = read_exports(spark, small)
-    bad = ex.files.withColumn("file_name", F.lit("export_log.txt")).withColumn("file_id", F.col("file_id") + 10**6)
-    store = jobs.IncrementalReadings(spark, tmp_out)
-    assert store.add_batch(bad, ex.rows) == bad.count()
-    assert store.table().count() == 0
-    assert spark.read.parquet(f"{tmp_out}/quarantine/*").count() == bad.count()
-    got = jobs.incremental_ingest(spark, ex.files, ex.rows, tmp_out)
-    same_rows(got.toPandas(), build_readings(ex.files, ex.rows).toPandas(), ["file_id", "line_no"])
-
-
 def test_folders_give_the_readings_of_the_tables(spark, tmp_out):
     """An invented cohort: one file in another column order, one with a free-text note over two lines, one without rows."""
     names = list(ROW_COLUMNS)
