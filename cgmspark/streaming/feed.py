@@ -52,6 +52,8 @@ REDELIVERY = "1 day"
 
 HISTORY = 6
 SETTLED_DDL = "subject_id long, msg_id long, reading_at timestamp_ntz, glucose_mgdl double, latency_sec long, before array<double>"
+# The state store that per-subject state needs.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 T = THRESHOLDS
 
@@ -207,9 +209,7 @@ def settle_readings(spark: SparkSession, root: str, table: str, kept: Column, ma
     Takes paired messages with status ok that meet ``kept``. ``before`` holds the subject's up to six glucose values
     before a reading, by reading time and then ``msg_id``; a missing value is NaN.
     """
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    messages = _with_heartbeats(read_feed(session, _p(root, "messages"), max_files_per_trigger), root, "reading_at", SETTLING)
+    messages = _with_heartbeats(read_feed(spark, _p(root, "messages"), max_files_per_trigger), root, "reading_at", SETTLING)
     settled = (
         messages.where(_after_watermark((F.col("status") == "ok") & F.col("subject_id").isNotNull() & kept))
         .select(
@@ -219,8 +219,12 @@ def settle_readings(spark: SparkSession, root: str, table: str, kept: Column, ma
         .groupBy("subject_id")
         .transformWithStateInPandas(ReadingSettler(), outputStructType=SETTLED_DDL, outputMode="Append", timeMode="EventTime")
     )
-    append_new(settled, root, table)
-    return spark.read.schema(SETTLED_DDL).parquet(_p(root, table))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return append_new(settled, root, table)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def hypo_alerts(settled: DataFrame) -> DataFrame:
