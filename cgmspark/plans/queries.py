@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cgmspark.operators import agreement, attributions, doses, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, risk, stats, text
+from cgmspark.operators import agreement, attributions, doses, episodes, evaluation, features, fhir, ingest, metrics, models, profiles, responses, risk, stats, text
 from cgmspark.operators import readings as readings_ops
 from cgmspark.plans import catalog, jobs
 from cgmspark.streaming import feed
@@ -500,6 +500,16 @@ def insulin_on_board(spark: SparkSession, root: str) -> DataFrame:
     return doses.active_doses(clean_readings(spark, root))
 
 
+def meal_excursions(spark: SparkSession, root: str) -> DataFrame:
+    """The glucose response to every meal."""
+    return responses.meal_excursions(clean_readings(spark, root))
+
+
+def glycaemic_indices(spark: SparkSession, root: str) -> DataFrame:
+    """The standard indices of a glucose report."""
+    return responses.glycaemic_indices(clean_readings(spark, root))
+
+
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Live and exported readings by subject and day."""
     return agreement.feed_reconciliation(catalog.table(spark, root, "sensor_feed"), clean_readings(spark, root))

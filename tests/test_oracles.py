@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cgmspark.operators import agreement, cleaning, doses, episodes, features, ingest, metrics, profiles, readings, risk, stats
+from cgmspark.operators import agreement, cleaning, doses, episodes, features, ingest, metrics, profiles, readings, responses, risk, stats
 from cgmspark.plans import queries as q
 from cgmspark.streaming import feed
 from conftest import duck
@@ -14,6 +14,8 @@ CASES = {
     "ingest_exports": (q.ingest_exports, ingest.INGEST_EXPORTS_SQL, ["file_id", "line_no"]),
     "clean_readings": (q.clean_readings, cleaning.CLEAN_READINGS_SQL, ["file_id", "line_no"]),
     "insulin_on_board": (q.insulin_on_board, doses.ACTIVE_DOSES_SQL, ["file_id", "line_no"]),
+    "meal_excursions": (q.meal_excursions, responses.MEAL_EXCURSIONS_SQL, ["file_id", "line_no"]),
+    "glycaemic_indices": (q.glycaemic_indices, responses.GLYCAEMIC_INDICES_SQL, ["subject_id"]),
     "feed_reconciliation": (q.feed_reconciliation, agreement.FEED_RECONCILIATION_SQL, ["subject_id", "day"]),
     "sensor_agreement": (q.sensor_agreement, agreement.SENSOR_AGREEMENT_SQL, ["subject_id"]),
     "discover_subjects": (q.discover_subjects, ingest.DISCOVER_SUBJECTS_SQL, ["subject_id"]),
