@@ -1,4 +1,4 @@
-"""How glucose answers meals, and the standard indices of a glucose report."""
+"""How glucose answers meals, what came before its lows, and the standard indices of a glucose report."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cgmspark.functions.columns import pct, wall_clock_micros
 from cgmspark.operators.cleaning import CLEAN_CTE
+from cgmspark.operators.episodes import HYPO_EPISODES_SQL
 from cgmspark.operators.ingest import readings_cte
 
 MINUTE = 60_000_000
 RESPONSE_MINUTES = 120
+LOOKBACK_MINUTES = 300
 SLOT_MINUTES = 5
 
 
@@ -40,6 +42,37 @@ def meal_excursions(cleaned: DataFrame, minutes: int = RESPONSE_MINUTES) -> Data
     )
 
 
+def hypo_antecedents(episodes: DataFrame, cleaned: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Insulin, carbohydrate, exercise and the highest glucose in the five hours before each low-glucose episode.
+
+    Episodes are laid on their subject's time line of readings, which is cut into blocks as long as the lookback; each
+    reading also goes to the next block, so a block holds all that came before its episodes. Doses are 0 and the other
+    values null (``exercise``: false) when nothing is found.
+    """
+    length = minutes * MINUTE
+
+    def placed(rows: DataFrame, ts: str) -> DataFrame:
+        at = wall_clock_micros(ts)
+        return rows.withColumns({"at": at, "block": F.floor(at / length)})
+
+    values = ["bolus", "correction", "carbs", "cgm", "device_mode"]
+    readings = placed(cleaned.select("subject_id", "ts", *values), "ts").drop("ts")
+    starts = placed(episodes.select("subject_id", F.struct("onset_seq", "event_start", "severe").alias("episode"), "event_start"), "event_start")
+    line = readings.unionByName(readings.withColumn("block", F.col("block") + 1)).unionByName(starts.drop("event_start"), allowMissingColumns=True)
+    before = Window.partitionBy("subject_id", "block").orderBy("at").rangeBetween(-length, -1)
+
+    def total(dose: str):
+        return F.coalesce(F.sum(F.when(F.col(dose) > 0, F.col(dose))).over(before), F.lit(0.0))
+
+    found = {
+        "bolus_units": total("bolus"), "correction_units": total("correction"), "carbs_g": total("carbs"),
+        "minutes_since_bolus": (F.col("at") - F.max(F.when(F.col("bolus") > 0, F.col("at"))).over(before)) / MINUTE,
+        "exercise": F.coalesce(F.max(F.lower("device_mode") == "exercise").over(before), F.lit(False)),
+        "max_glucose": F.max("cgm").over(before),
+    }
+    return line.withColumns(found).where("episode is not null").select("subject_id", "episode.*", *found)
+
+
 def glycaemic_indices(cleaned: DataFrame) -> DataFrame:
     """Management indicator, glycaemia risk index, low and high glucose risk, and day-to-day variation per subject."""
     g, n = F.col("cgm"), F.count(F.lit(1))
@@ -85,3 +118,17 @@ SELECT v.subject_id, count(*) AS n, 3.31 + 0.02392 * avg(g) AS gmi,
        any_value(d.modd) AS modd
 FROM v LEFT JOIN d USING (subject_id) GROUP BY v.subject_id"""
 )
+
+HYPO_ANTECEDENTS_SQL = readings_cte(
+    CLEAN_CTE
+    + ", e AS (" + HYPO_EPISODES_SQL + """), x AS (
+  SELECT e.subject_id, e.onset_seq, c.*, e.event_start FROM e JOIN c ON c.subject_id = e.subject_id
+    AND c.ts < e.event_start AND c.ts >= e.event_start - INTERVAL 300 MINUTE)
+SELECT e.subject_id, e.onset_seq, any_value(e.event_start) AS event_start, any_value(e.severe) AS severe,
+       coalesce(sum(x.bolus) FILTER (WHERE x.bolus > 0), 0) AS bolus_units,
+       coalesce(sum(x.correction) FILTER (WHERE x.correction > 0), 0) AS correction_units,
+       coalesce(sum(x.carbs) FILTER (WHERE x.carbs > 0), 0) AS carbs_g,
+       (epoch_us(any_value(e.event_start)) - max(epoch_us(x.ts)) FILTER (WHERE x.bolus > 0)) / 60000000.0 AS minutes_since_bolus,
+       coalesce(bool_or(lower(x.device_mode) = 'exercise'), false) AS exercise, max(x.cgm) AS max_glucose
+FROM e LEFT JOIN x ON x.subject_id = e.subject_id AND x.onset_seq = e.onset_seq GROUP BY e.subject_id, e.onset_seq"""
+)

@@ -505,6 +505,11 @@ def meal_excursions(spark: SparkSession, root: str) -> DataFrame:
     return responses.meal_excursions(clean_readings(spark, root))
 
 
+def hypo_antecedents(spark: SparkSession, root: str) -> DataFrame:
+    """What came before each low-glucose episode."""
+    return responses.hypo_antecedents(hypo_episodes(spark, root), clean_readings(spark, root))
+
+
 def glycaemic_indices(spark: SparkSession, root: str) -> DataFrame:
     """The standard indices of a glucose report."""
     return responses.glycaemic_indices(clean_readings(spark, root))

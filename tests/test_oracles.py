@@ -16,6 +16,7 @@ CASES = {
     "insulin_on_board": (q.insulin_on_board, doses.ACTIVE_DOSES_SQL, ["file_id", "line_no"]),
     "meal_excursions": (q.meal_excursions, responses.MEAL_EXCURSIONS_SQL, ["file_id", "line_no"]),
     "glycaemic_indices": (q.glycaemic_indices, responses.GLYCAEMIC_INDICES_SQL, ["subject_id"]),
+    "hypo_antecedents": (q.hypo_antecedents, responses.HYPO_ANTECEDENTS_SQL, ["subject_id", "onset_seq"]),
     "feed_reconciliation": (q.feed_reconciliation, agreement.FEED_RECONCILIATION_SQL, ["subject_id", "day"]),
     "sensor_agreement": (q.sensor_agreement, agreement.SENSOR_AGREEMENT_SQL, ["subject_id"]),
     "discover_subjects": (q.discover_subjects, ingest.DISCOVER_SUBJECTS_SQL, ["subject_id"]),
