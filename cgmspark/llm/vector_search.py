@@ -3,7 +3,8 @@
 A bounded sample of vectors gives a graph of nearest neighbours, which is cut into balanced parts that keep neighbours
 together. A small neural classifier then learns in which parts a vector's neighbours lie. It places every vector of
 the table in its most probable part and sends each query to several probable parts, as many as the sample needs for
-the wanted recall; there, inner products with the original vectors decide.
+the wanted recall; there, inner products with the original vectors decide. The first few parts give each query a floor,
+the score of its last place so far, and the other parts return only rows that reach it.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from cgmspark.operators.sizing import materialize
 
 SAMPLE_ROWS = 10_000
-MAX_PARTS = 64
+SAMPLE_ROWS_PER_PART = 40  # fewer would not describe a part
 ROWS_PER_PART = 500
+FIRST_VISITS = 4
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 BLOCK_ROWS = 4096
@@ -153,7 +155,7 @@ def _search_block(k: int):
                 scores = q @ x.T
                 scores[own[:, None] == ids[None, :]] = -np.inf
                 keep = min(k, len(ids))
-                edge = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
+                edge = np.maximum(-np.partition(-scores, keep - 1, axis=1)[:, keep - 1], part["floor"].to_numpy())
                 for i in range(len(q)):
                     near = np.flatnonzero((scores[i] >= edge[i] - 1e-9 * (1 + abs(edge[i]))) & (scores[i] > -np.inf))
                     exact = (x[near] * q[i]).sum(axis=1)
@@ -166,14 +168,40 @@ def _search_block(k: int):
     return search
 
 
+def _search_parts(asked: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` rows of each visited block for each query of ``asked``, without rows below the query's ``floor``.
+
+    Parts are cut into blocks of about ``BLOCK_ROWS`` rows on both sides, and every pair of blocks is a group of its own.
+    """
+    loads = asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("query_blocks"))
+    counts = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("row_blocks"))
+    grid = F.broadcast(counts.join(loads, "part"))  # one row a part, and parts are bounded by the sample
+    span = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    drawn = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
+    left = asked.join(grid, "part").select("*", span("row_blocks").alias("r")).withColumn("q", drawn("query_blocks"))
+    right = placed.join(grid, "part").select("*", span("query_blocks").alias("q")).withColumn("r", drawn("row_blocks"))
+    return (
+        left.select("part", "q", "r", "vec_id", "embedding", "floor")
+        .groupBy("part", "q", "r")
+        .cogroup(right.select("part", "q", "r", "vec_id", "embedding").groupBy("part", "q", "r"))
+        .applyInPandas(_search_block(k), "query_id long, vec_id long, score double")
+    )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, by largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``; a query never finds the row with its own id. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, with ties to the smaller ``vec_id``. The partition is learned from about
     ``sample_rows`` vectors, drawn by a hash of their id; every usable vector is indexed. A query visits further parts
-    until they hold at least ``k`` other rows. Parts are searched in blocks of about ``BLOCK_ROWS`` rows, so a part or
-    a vector repeated many times is spread over tasks. Unusable vectors take no part; empty tables give no rows.
+    until they hold at least ``k`` other rows. The number of parts grows with the table until each is described by only
+    ``SAMPLE_ROWS_PER_PART`` rows of the sample. Parts are searched in blocks, so a part or a vector repeated many times
+    is spread over tasks. Unusable vectors take no part; empty tables give no rows.
     """
     spark = vectors.sparkSession
     rows = materialize(usable_vectors(vectors))
@@ -181,8 +209,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_
     share = int(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
     drawn_rows = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).toLocalIterator()
     sample = np.array([np.array(r["embedding"]) for r in drawn_rows])
-    parts = min(MAX_PARTS, total // ROWS_PER_PART)
-    router = fit_router(sample, parts, k) if parts > 1 and len(sample) > 10 * parts else None
+    parts = min(len(sample) // SAMPLE_ROWS_PER_PART, total // ROWS_PER_PART)
+    router = fit_router(sample, parts, k) if parts > 1 else None
     shared = spark.sparkContext.broadcast(router)
 
     @F.pandas_udf("int")
@@ -207,20 +235,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_
             enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
             yield pd.Series([o[: max(n, known.probes)].astype(np.int32) for o, n in zip(order, enough)])
 
-    asked = materialize(usable_vectors(queries).select("vec_id", "embedding", F.explode(route("embedding")).alias("part")))
-    loads = asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("query_blocks"))
-    counts = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("row_blocks"))
-    grid = F.broadcast(counts.join(loads, "part"))  # at most MAX_PARTS rows
-    span = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    drawn = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
-    left = asked.join(grid, "part").select("*", span("row_blocks").alias("r")).withColumn("q", drawn("query_blocks"))
-    right = placed.join(grid, "part").select("*", span("query_blocks").alias("q")).withColumn("r", drawn("row_blocks"))
-    near = (
-        left.select("part", "q", "r", "vec_id", "embedding")
-        .groupBy("part", "q", "r")
-        .cogroup(right.select("part", "q", "r", "vec_id", "embedding").groupBy("part", "q", "r"))
-        .applyInPandas(_search_block(k), "query_id long, vec_id long, score double")
-    )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    visits = F.posexplode(route("embedding")).alias("visit", "part")
+    asked = materialize(usable_vectors(queries).select("vec_id", "embedding", visits))
+    first = asked.where(F.col("visit") < FIRST_VISITS).withColumn("floor", F.lit(float("-inf")))
+    found = materialize(_ranked(_search_parts(first, placed, k), k))
+    floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last"))
+    rest = asked.where(F.col("visit") >= FIRST_VISITS).join(floors, "vec_id", "left")
+    rest = rest.withColumn("floor", F.coalesce("last", F.lit(float("-inf"))))
+    both = found.select("query_id", "vec_id", "score").unionByName(_search_parts(rest, placed, k))
+    return _ranked(both, k).select("query_id", "rank", "vec_id", "score")

@@ -35,6 +35,19 @@ def test_neighbours_are_found(spark):
     assert few.count() == 2 and nearest_vectors(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_among_many_parts(spark):
+    rng = np.random.default_rng(1)
+    x = (rng.normal(size=(60, 24))[rng.integers(0, 60, 12_000)] + 0.6 * rng.normal(size=(12_000, 24))).round(4)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.where("vec_id % 100 = 0"), k=20, sample_rows=4000).toPandas()
+    hits = 0
+    for q, part in found.groupby("query_id"):
+        exact = x @ x[q]
+        exact[q] = -np.inf
+        hits += len(set(np.argsort(-exact)[:20]) & set(part.vec_id))
+    assert found.groupby("query_id").size().tolist() == [20] * 120 and hits >= 0.9 * 2400
+
+
 def test_licenses_are_named(spark):
     filler = " ".join(f"w{i}" for i in range(60))
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
