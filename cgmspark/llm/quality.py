@@ -4,6 +4,9 @@ The model predicts each UTF-8 byte from the three before it. Counts of all trust
 two middle bytes of a 4-gram: everything that a probability of order four or three needs then lies in one shard, and
 no shard key can have more than 65,536 grams. Documents are gathered in blocks; each block sends its distinct 4-grams
 to the shards, gets their log-probabilities back and sums them per document, so texts never meet the whole model.
+
+A text that says the same word over and over looks likely to any such model, so the share of words that were said just
+before is measured beside the perplexity.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ QUANTILE = 0.995
 HELD_OUT = 5  # one trusted document in five sets the thresholds instead of training the model
 BLOCK_BYTES = 8 << 20
 GRAMS_PER_SHARD = 4_000_000
+TEXT_LEVEL = 6  # compression of the texts, which are stored once and shuffled once
+WORDS_BACK = 10  # how far back a word counts as just said
 _START = b"\x02\x02\x02"
 
 
@@ -100,6 +105,15 @@ def log_probabilities(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray,
     return np.log(p)
 
 
+def repetition(text: bytes) -> float:
+    """Share of a text's words that equal one of the ``WORDS_BACK`` words before them; 0 without words."""
+    words = np.fromiter(map(hash, text.split()), np.int64)
+    again = np.zeros(len(words), bool)
+    for back in range(1, min(WORDS_BACK, len(words) - 1) + 1):
+        again[back:] |= words[back:] == words[:-back]
+    return float(again.mean()) if len(words) else 0.0
+
+
 def _gather_blocks(docs: DataFrame) -> DataFrame:
     """Compressed texts of about ``BLOCK_BYTES`` a row, with their ids and distinct 4-grams."""
 
@@ -108,7 +122,7 @@ def _gather_blocks(docs: DataFrame) -> DataFrame:
 
         def block() -> pd.DataFrame:
             grams = np.unique(four_grams(texts)[0])
-            packed = pa.compress(b"".join(texts), "zstd", asbytes=True) if any(texts) else b""
+            packed = pa.Codec("zstd", compression_level=TEXT_LEVEL).compress(b"".join(texts), asbytes=True) if any(texts) else b""
             row = (base + number, list(ids), list(langs), [len(t) for t in texts], packed, grams.tobytes())
             return pd.DataFrame([row], columns=["block", "ids", "langs", "sizes", "texts", "grams"])
 
@@ -132,7 +146,7 @@ def _gather_blocks(docs: DataFrame) -> DataFrame:
 
 
 def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` per byte of every row of ``docs``, by a model of ``trusted`` texts.
+    """``doc_id``, ``lang``, ``perplexity`` per byte and ``repetition`` of every row of ``docs``, by a model of ``trusted`` texts.
 
     A null or empty text has no perplexity. Without trusted text every byte is equally likely.
     """
@@ -188,38 +202,46 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         sizes = np.array(row["sizes"], np.int64)
         raw = pa.decompress(row["texts"], int(sizes.sum()), "zstd", asbytes=True) if sizes.sum() else b""
         ends = np.cumsum(sizes)
-        own, _ = four_grams([raw[e - n : e] for e, n in zip(ends.tolist(), sizes.tolist())])
+        held = [raw[e - n : e] for e, n in zip(ends.tolist(), sizes.tolist())]
+        own, _ = four_grams(held)
         sums = np.append(0, np.cumsum(values[np.searchsorted(grams, own)])) if len(own) else np.zeros(1)
         mean = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
         out = pd.DataFrame({"doc_id": pd.array(list(row["ids"]), "Int64"), "lang": list(row["langs"])})
         out["perplexity"] = np.where(sizes > 0, np.exp(-mean), np.nan)
+        out["repetition"] = [repetition(t) for t in held]
         return out
 
     scored = (
         blocks.select("block", "ids", "langs", "sizes", "texts")
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInPandas(score, "doc_id long, lang string, perplexity double")
+        .applyInPandas(score, "doc_id long, lang string, perplexity double, repetition double")
     )
     return scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None)))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``lang``, ``perplexity``, ``threshold``, ``repetition``, ``repetition_limit`` and ``kept`` for every row of ``docs``.
 
     ``trusted_ids`` lists the ``doc_id`` of trusted documents; one in ``HELD_OUT`` of them is kept from training. A
     document is kept when its perplexity is not above the ``quantile`` of these unseen documents in its language;
-    languages without any, and a null language, take the quantile of all of them. Null and empty texts are not kept.
-    Without trusted documents all others are.
+    languages without any, and a null language, take the quantile of all of them. Its repetition must not be above the
+    ``quantile`` of all trusted documents either. Null and empty texts are not kept. Without trusted documents all others are.
     """
     trusted = materialize(trusted_ids.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct())
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     texts = docs.select("doc_id", "text").join(broadcast_if_small(trusted.where(~held)), "doc_id", "left_semi")
     scored = materialize(document_perplexity(docs, texts))
-    known = scored.join(broadcast_if_small(trusted.where(held)), "doc_id", "left_semi").where("perplexity is not null")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_lang = known.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    joined = scored.join(broadcast_if_small(by_lang), "lang", "left").crossJoin(F.broadcast(known.agg(limit.alias("overall"))))
+    known = scored.join(broadcast_if_small(trusted), "doc_id", "left_semi").where("perplexity is not null")
+    unseen = known.where(held)
+    limit = lambda c: F.percentile_approx(c, F.lit(quantile), F.lit(10_000))
+    by_lang = unseen.where("lang is not null").groupBy("lang").agg(limit("perplexity").alias("own"))
+    overall = unseen.agg(limit("perplexity").alias("overall")).crossJoin(known.agg(limit("repetition").alias("repetition_limit")))
+    joined = scored.join(broadcast_if_small(by_lang), "lang", "left").crossJoin(F.broadcast(overall))
     threshold = F.coalesce("own", "overall")
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-    return joined.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), kept.alias("kept"))
+    ordinary = F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
+    varied = F.coalesce(F.col("repetition") <= F.col("repetition_limit"), F.lit(True))
+    kept = F.col("perplexity").isNotNull() & ordinary & varied
+    return joined.select(
+        "doc_id", "lang", "perplexity", threshold.alias("threshold"), "repetition", "repetition_limit", kept.alias("kept")
+    )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cgmspark.llm.language_id import LanguageModel, fit_language_model, identify_language
-from cgmspark.llm.quality import judge_quality, log_probabilities, short_model
+from cgmspark.llm.quality import judge_quality, log_probabilities, repetition, short_model
 from cgmspark.llm.toxicity import fit_toxicity_model, score_toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, "123 -- 456"), (None, "Plain words"), (9004, "x " * 100_000)]
@@ -82,3 +82,20 @@ def test_noise_has_a_high_perplexity(spark):
     assert got[9001].perplexity is None and not got[9001].kept and not got[9002].kept
     untrained = judge_quality(docs.limit(5), trusted.limit(0)).collect()
     assert len(untrained) == 5 and all(r.kept for r in untrained if r.perplexity)
+
+
+def test_texts_that_repeat_themselves_are_not_kept(spark):
+    """Invented texts: some say likely words over and over."""
+    rng = random.Random(6)
+    syllables = ["ka", "ro", "mi", "tu", "le", "so", "ni", "pa", "de", "vu"]
+    good = [(i, "aa", sentences(rng, syllables, 60)) for i in range(150)]
+    stuck = [(1000 + i, "aa", " ".join(w for w in good[i][2].split()[:4] for _ in range(20))) for i in range(10)]
+    docs = spark.createDataFrame(good + stuck, "doc_id long, lang string, text string")
+    got = {r.doc_id: r for r in judge_quality(docs, docs.where("doc_id < 100").select("doc_id")).collect()}
+    for doc_id, _, text in good + stuck:
+        words = text.split()
+        again = sum(w in words[max(0, i - 10) : i] for i, w in enumerate(words)) / len(words)
+        assert got[doc_id].repetition == pytest.approx(again)
+    assert not any(got[d].kept for d, _, _ in stuck) and any(got[d].perplexity <= got[d].threshold for d, _, _ in stuck)
+    assert np.mean([got[i].kept for i in range(100, 150)]) > 0.85
+    assert [repetition(t) for t in (b"", b"one", b"one two", b"one one")] == [0, 0, 0, 0.5]
