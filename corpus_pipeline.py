@@ -19,30 +19,43 @@ from cgmspark.llm.queries import TOKENIZER
 from cgmspark.sources.tables import read_table, scratch_dir
 
 
+ROWS_PER_BATCH = 2000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Send fewer texts at a time to Python workers, so that long texts take less of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language; a missing ``lang`` is filled in."""
+    _small_batches(spark)
     judged = identify_language(docs, fit_language_model(docs)).where("lang_accepted")
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents share; near copies count as one, so that their texts stay whole."""
+    _small_batches(spark)
     copies = link_near_duplicates(docs).where("not kept")
     return drop_shared_lines(docs, copies=copies).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    _small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
