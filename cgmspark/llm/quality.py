@@ -24,7 +24,8 @@ from cgmspark.operators.sizing import broadcast_if_small, materialize
 
 QUANTILE = 0.995
 HELD_OUT = 5  # one trusted document in five sets the thresholds instead of training the model
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20  # texts that share one request for log-probabilities
+SLICE_BYTES = 1 << 20  # texts turned into 4-grams at a time
 GRAMS_PER_SHARD = 4_000_000
 TEXT_LEVEL = 6  # compression of the texts, which are stored once and shuffled once
 WORDS_BACK = 10  # how far back a word counts as just said
@@ -45,15 +46,21 @@ def four_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[real[3:]], np.cumsum(sizes) - sizes
 
 
+def slices(texts: list[bytes], size: int = SLICE_BYTES) -> list[list[bytes]]:
+    """The texts in order, cut into lists of about ``size`` bytes."""
+    part = np.cumsum([len(t) for t in texts]) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(edges, edges[1:]) if b > a]
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """``gram`` and ``n`` for every 4-gram of the column ``text``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
-            size = np.cumsum([len(t) for t in held]) // BLOCK_BYTES
-            for part in range(int(size[-1]) + 1 if len(held) else 0):
-                grams, n = np.unique(four_grams([t for t, s in zip(held, size) if s == part])[0], return_counts=True)
+            for part in slices(held, 8 * SLICE_BYTES):
+                grams, n = np.unique(four_grams(part)[0], return_counts=True)
                 yield pd.DataFrame({"gram": grams.astype(np.int64), "n": n})
 
     return texts.select("text").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -121,7 +128,7 @@ def _gather_blocks(docs: DataFrame) -> DataFrame:
         base, number, ids, langs, texts = TaskContext.get().partitionId() << 32, 0, [], [], []
 
         def block() -> pd.DataFrame:
-            grams = np.unique(four_grams(texts)[0])
+            grams = np.unique(np.concatenate([np.unique(four_grams(part)[0]) for part in slices(texts)]))
             packed = pa.Codec("zstd", compression_level=TEXT_LEVEL).compress(b"".join(texts), asbytes=True) if any(texts) else b""
             row = (base + number, list(ids), list(langs), [len(t) for t in texts], packed, grams.tobytes())
             return pd.DataFrame([row], columns=["block", "ids", "langs", "sizes", "texts", "grams"])
@@ -203,9 +210,12 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         raw = pa.decompress(row["texts"], int(sizes.sum()), "zstd", asbytes=True) if sizes.sum() else b""
         ends = np.cumsum(sizes)
         held = [raw[e - n : e] for e, n in zip(ends.tolist(), sizes.tolist())]
-        own, _ = four_grams(held)
-        sums = np.append(0, np.cumsum(values[np.searchsorted(grams, own)])) if len(own) else np.zeros(1)
-        mean = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
+        total = []
+        for part in slices(held):
+            own, starts = four_grams(part)
+            sums = np.append(0, np.cumsum(values[np.searchsorted(grams, own)])) if len(own) else np.zeros(1)
+            total.append(sums[np.append(starts[1:], len(own))] - sums[starts])
+        mean = np.concatenate(total) / np.maximum(sizes, 1)
         out = pd.DataFrame({"doc_id": pd.array(list(row["ids"]), "Int64"), "lang": list(row["langs"])})
         out["perplexity"] = np.where(sizes > 0, np.exp(-mean), np.nan)
         out["repetition"] = [repetition(t) for t in held]
