@@ -1,4 +1,4 @@
-"""FHIR R4 export of glucose readings: Observations, anonymous Patients, the Device, collection Bundles.
+"""Glucose readings as FHIR R4: Observations in and out, anonymous Patients, the Device, collection Bundles.
 
 Resources are nested Spark structs serialised with ``to_json``; no per-row
 Python runs.  Bundles hold at most ``max_obs`` observations per subject, so a
@@ -7,7 +7,7 @@ bundle row stays bounded; full exports use the observation NDJSON instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cgmspark.constants import MGDL_TO_MMOLL
@@ -91,6 +91,46 @@ def fhir_observations(readings: DataFrame, max_obs: int | None = 500) -> DataFra
     )
 
 
+OBSERVATION_FIELDS = (
+    "id string, subject struct<reference: string>, effectiveDateTime string, valueQuantity struct<value: double, code: string>, "
+    "component array<struct<valueQuantity: struct<value: double, code: string>>>, broken string"
+)
+
+
+def read_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Glucose Observations of the newline-delimited JSON files in ``folder``, one row per line.
+
+    Columns: observation_id, subject_id, ts (the wall-clock time as written), cgm in mg/dL and ``problem``, the reason
+    why a line gives no reading, else null. An mg/dL value is taken as it is; without one, the mmol/L value is converted.
+    """
+    raw = spark.read.schema(OBSERVATION_FIELDS).option("columnNameOfCorruptRecord", "broken").json(folder)
+    given = F.concat(F.array("valueQuantity"), F.coalesce(F.col("component")["valueQuantity"], F.array()))
+    value = lambda unit: F.filter(given, lambda q: (q["code"] == unit) & q["value"].isNotNull())
+    cgm = F.coalesce(F.get(value("mg/dL"), F.lit(0))["value"], F.get(value("mmol/L"), F.lit(0))["value"] / MGDL_TO_MMOLL)
+    number = F.regexp_extract(F.col("subject.reference"), r"^Patient/(\d+)$", 1)
+    local = F.regexp_replace("effectiveDateTime", r"(Z|[+-]\d\d:\d\d)$", "")
+    rows = raw.select(
+        F.col("id").alias("observation_id"),
+        number.try_cast("bigint").alias("subject_id"),
+        local.try_cast("timestamp_ntz").alias("ts"),
+        cgm.alias("cgm"),
+        "broken",
+    )
+    problem = (
+        F.when(F.col("broken").isNotNull(), "not readable")
+        .when(F.col("observation_id").isNull(), "no id")
+        .when(F.col("subject_id").isNull(), "no subject")
+        .when(F.col("cgm").isNull(), "no glucose")
+    )
+    return rows.withColumn("problem", problem)
+
+
+def imported_readings(observations: DataFrame) -> DataFrame:
+    """One reading per observation id, without the lines that have a problem."""
+    fields = F.min(F.struct("subject_id", "ts", "cgm")).alias("reading")
+    return observations.where("problem is null").groupBy("observation_id").agg(fields).select("observation_id", "reading.*")
+
+
 def fhir_patient(subject: Column) -> Column:
     """An anonymous Patient resource (JSON) with a 3-digit id and a 4-digit study identifier."""
     return F.to_json(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
-from cgmspark.operators import agreement, cleaning, episodes, features, fhir, ingest, metrics, models, readings as readings_ops, risk, text
+from cgmspark.operators import agreement, cleaning, episodes, features, fhir, ingest, metrics, models, phenotypes, readings as readings_ops, risk, text
 from cgmspark.operators.sizing import broadcast_if_small, materialize
 from cgmspark.sources.folders import read_export_folders, write_export_folders
 
@@ -284,6 +284,26 @@ def fhir_export_job(readings: DataFrame, out: str, max_obs: int = 500) -> DataFr
     return bundles
 
 
+def import_observations(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load the glucose Observations in ``folder`` into ``out/readings`` and return them.
+
+    Lines that give no reading go to ``out/quarantine`` with the reason.
+    """
+    lines = materialize(fhir.read_observations(spark, folder))
+    lines.where("problem is not null").write.parquet(_path(out, "quarantine"))
+    fhir.imported_readings(lines).write.parquet(_path(out, "readings"))
+    return spark.read.parquet(_path(out, "readings"))
+
+
+def publish_phenotypes(hourly: DataFrame, out: str, k: int = 4) -> DataFrame:
+    """Group subjects by their glucose day, write each group's mean day to ``out/profiles`` and return the members."""
+    grouped = materialize(phenotypes.group_days(materialize(phenotypes.glucose_days(hourly)), k))
+    profiles = materialize(phenotypes.group_profiles(grouped))
+    hours = profiles.select("cluster", "n_members", F.posexplode("centre").alias("hour", "mean_glucose"))
+    hours.write.parquet(_path(out, "profiles"))
+    return phenotypes.glucose_phenotypes(grouped, profiles)
+
+
 def document_store(spark: SparkSession, patients: DataFrame, path: str, rebuild: bool = False) -> DataFrame:
     """The persisted document store (subject_id, doc, stats, embedding), built when missing or on request."""
     if rebuild or not _exists(spark, _path(path, "_SUCCESS")):
@@ -318,11 +338,13 @@ __all__ = [
     "fhir_export_job",
     "glucose_forecast_job",
     "hypo_risk_job",
+    "import_observations",
     "ingest_folders",
     "load_model_report",
     "new_output_dir",
     "patient_retrieval_job",
     "publish_clean_readings",
+    "publish_phenotypes",
     "publish_readings",
     "scenario_metrics_job",
     "what_if_job",

@@ -241,6 +241,11 @@ def hourly_cohort(spark: SparkSession, root: str) -> DataFrame:
     return profiles.hourly_cohort(_r(spark, root))
 
 
+def glucose_phenotypes(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects in four groups by the course of their glucose over the day."""
+    return jobs.publish_phenotypes(hourly_subject(spark, root), jobs.new_output_dir(spark, "phenotypes"))
+
+
 def peak_nadir_hour(spark: SparkSession, root: str) -> DataFrame:
     return profiles.peak_nadir_hour(profiles.hourly_cohort(_r(spark, root)))
 
