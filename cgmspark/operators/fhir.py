@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cgmspark.constants import MGDL_TO_MMOLL
 from cgmspark.functions.columns import interpretation_code, round_even
-from cgmspark.operators.sequence import number_rows
+from cgmspark.operators.sequence import count_rows
 
 LOINC = "http://loinc.org"
 UCUM = "http://unitsofmeasure.org"
@@ -39,9 +39,9 @@ def fhir_observations(readings: DataFrame, max_obs: int | None = 500) -> DataFra
     forwards at most ``max_obs`` rows per subject.  With None all readings are
     exported, and a long history is numbered in several tasks.
     """
-    kept = readings.where(F.col("cgm").isNotNull() & F.col("ts").isNotNull())
+    kept = readings.where(F.col("cgm").isNotNull() & F.col("ts").isNotNull()).select("subject_id", "seq", "ts", "cgm")
     if max_obs is None:
-        first = number_rows(kept, ["subject_id"], [F.col("seq")], "reading_no")
+        first = count_rows(kept, ["subject_id"], "reading_no")
     else:
         w = Window.partitionBy("subject_id").orderBy("seq")
         first = kept.withColumn("reading_no", F.row_number().over(w)).where(F.col("reading_no") <= max_obs)

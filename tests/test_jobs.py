@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ from cgmspark.sources.exports import read_exports
 from cgmspark.sources.folders import read_export_folders, write_export_folders
 from conftest import duck
 from cgmspark.operators.ingest import INGEST_EXPORTS_SQL
-from helpers import same_rows
+from cgmspark.operators.sequence import count_rows
+from helpers import readings_df, same_rows
 
 
 def test_publish_readings_writes_reports(spark, small, tmp_out):
@@ -161,3 +163,21 @@ def test_forecast_split_and_normalisation(spark, small):
     assert set(map(tuple, again[again.is_test][["subject_id", "t"]].values)) == set(
         map(tuple, pdf[pdf.is_test][["subject_id", "t"]].values)
     )
+
+
+def test_fhir_export_writes_each_observation_once_in_little_space(spark, tmp_out):
+    readings = readings_df(spark, [None if i % 7 == 3 else 100 + i % 50 for i in range(2000)])
+    bundles = jobs.fhir_export_job(readings, tmp_out, max_obs=5).collect()
+    assert [(b.subject_id, b.n_observations) for b in bundles] == [(1, 5)]
+    assert [r.value for r in spark.read.text(f"{tmp_out}/bundles").collect()] == [bundles[0].bundle]
+    lines = [r.value for r in spark.read.text(f"{tmp_out}/observations_ndjson").collect()]
+    ids = sorted(json.loads(line)["id"] for line in lines)
+    assert ids == [f"obs-001-{i:06d}" for i in range(readings.where("cgm is not null").count())]
+    written = sum(f.stat().st_size for f in Path(tmp_out, "observations_ndjson").iterdir())
+    assert written < sum(map(len, lines)) / 8
+
+
+def test_rows_are_counted_across_blocks(spark):
+    rows = readings_df(spark, range(100)).where("seq % 3 = 0 and seq not between 20 and 45")
+    got = count_rows(rows, ["subject_id"], "n", block_rows=10).orderBy("seq").collect()
+    assert [r.n for r in got] == list(range(1, rows.count() + 1))
