@@ -45,32 +45,50 @@ def meal_excursions(cleaned: DataFrame, minutes: int = RESPONSE_MINUTES) -> Data
 def hypo_antecedents(episodes: DataFrame, cleaned: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Insulin, carbohydrate, exercise and the highest glucose in the five hours before each low-glucose episode.
 
-    Episodes are laid on their subject's time line of readings, which is cut into blocks as long as the lookback; each
-    reading also goes to the next block, so a block holds all that came before its episodes. Doses are 0 and the other
-    values null (``exercise``: false) when nothing is found.
+    Episodes are laid on their subject's time line of readings, which is cut into blocks as long as the lookback. What came
+    before an episode is the start of its own block and the end of the one before, so each reading also goes to the next
+    block, moved on by one length. Both parts are running values over a block, whose cost does not grow with the number of
+    readings in five hours. Doses are 0 and the other values null (``exercise``: false) when nothing is found.
     """
     length = minutes * MINUTE
-
-    def placed(rows: DataFrame, ts: str) -> DataFrame:
-        at = wall_clock_micros(ts)
-        return rows.withColumns({"at": at, "block": F.floor(at / length)})
-
     values = ["bolus", "correction", "carbs", "cgm", "device_mode"]
-    readings = placed(cleaned.select("subject_id", "ts", *values), "ts").drop("ts")
-    starts = placed(episodes.select("subject_id", F.struct("onset_seq", "event_start", "severe").alias("episode"), "event_start"), "event_start")
-    line = readings.unionByName(readings.withColumn("block", F.col("block") + 1)).unionByName(starts.drop("event_start"), allowMissingColumns=True)
-    before = Window.partitionBy("subject_id", "block").orderBy("at").rangeBetween(-length, -1)
+    readings = cleaned.select("subject_id", *values, wall_clock_micros("ts").alias("at"))
+    starts = episodes.select(
+        "subject_id", F.struct("onset_seq", "event_start", "severe").alias("episode"), wall_clock_micros("event_start").alias("at")
+    )
+    line = (
+        readings.withColumns({"place": F.col("at"), "moved": F.lit(False)})
+        .unionByName(readings.withColumns({"place": F.col("at") + length, "moved": F.lit(True)}))
+        .unionByName(starts.withColumn("place", F.col("at")), allowMissingColumns=True)
+        .withColumns({"block": F.floor(F.col("place") / length), "back": -F.col("place")})
+    )
+    blocks = Window.partitionBy("subject_id", "block")
+    parts = {
+        "own": (~F.col("moved"), blocks.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)),
+        "previous": (F.col("moved"), blocks.orderBy("back").rangeBetween(Window.unboundedPreceding, 0)),
+    }
+    sought = {
+        **{dose: (F.sum, F.when(F.col(dose) > 0, F.col(dose))) for dose in ("bolus", "correction", "carbs")},
+        "bolus_at": (F.max, F.when(F.col("bolus") > 0, F.col("at"))),
+        "exercise": (F.max, F.lower("device_mode") == "exercise"),
+        "cgm": (F.max, F.col("cgm")),
+    }
+    for part, (rows, window) in parts.items():
+        line = line.withColumns({f"{part}_{k}": of(F.when(rows, value)).over(window) for k, (of, value) in sought.items()})
 
     def total(dose: str):
-        return F.coalesce(F.sum(F.when(F.col(dose) > 0, F.col(dose))).over(before), F.lit(0.0))
+        return sum((F.coalesce(f"{part}_{dose}", F.lit(0.0)) for part in parts), F.lit(0.0))
+
+    def latest(name: str):
+        return F.greatest(*[f"{part}_{name}" for part in parts])
 
     found = {
         "bolus_units": total("bolus"), "correction_units": total("correction"), "carbs_g": total("carbs"),
-        "minutes_since_bolus": (F.col("at") - F.max(F.when(F.col("bolus") > 0, F.col("at"))).over(before)) / MINUTE,
-        "exercise": F.coalesce(F.max(F.lower("device_mode") == "exercise").over(before), F.lit(False)),
-        "max_glucose": F.max("cgm").over(before),
+        "minutes_since_bolus": (F.col("at") - latest("bolus_at")) / MINUTE,
+        "exercise": F.coalesce(latest("exercise"), F.lit(False)),
+        "max_glucose": latest("cgm"),
     }
-    return line.withColumns(found).where("episode is not null").select("subject_id", "episode.*", *found)
+    return line.where("episode is not null").select("subject_id", "episode.*", *[v.alias(k) for k, v in found.items()])
 
 
 def glycaemic_indices(cleaned: DataFrame) -> DataFrame:
