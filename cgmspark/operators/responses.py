@@ -19,21 +19,29 @@ SLOT_MINUTES = 5
 def meal_excursions(cleaned: DataFrame, minutes: int = RESPONSE_MINUTES) -> DataFrame:
     """For every meal, the highest glucose of the next two hours, the rise to it and the time until it.
 
-    Time is cut into blocks of that length and each glucose reading also goes to the block before its own, so one block
-    of a subject holds all readings that follow its meals.
+    Time is cut into blocks of that length. What follows a meal is the rest of its own block and the start of the next,
+    so each glucose reading also goes to the block before its own, moved back by one length. Both parts are running
+    values over a block, whose cost does not grow with the number of readings in two hours.
     """
     length = minutes * MINUTE
-    at = wall_clock_micros("ts")
     columns = ["file_id", "line_no", "subject_id", "ts", "carbs", "cgm"]
-    rows = cleaned.select(*columns, at.alias("at"), F.floor(at / length).alias("block"), F.lit(True).alias("home"))
-    earlier = rows.where("cgm is not null").withColumns({"block": F.col("block") - 1, "home": F.lit(False)})
-    after = Window.partitionBy("subject_id", "block").orderBy("at").rangeBetween(1, length)
+    own = cleaned.select(*columns, wall_clock_micros("ts").alias("at"), F.lit(True).alias("home"))
+    own = own.withColumn("place", F.col("at"))
+    moved = own.where("cgm is not null").withColumns({"place": F.col("at") - length, "home": F.lit(False)})
+    rows = own.unionByName(moved).withColumns({"block": F.floor(F.col("place") / length), "back": -F.col("place")})
+    blocks = Window.partitionBy("subject_id", "block")
+    rest = blocks.orderBy("back").rangeBetween(Window.unboundedPreceding, -1)
+    start = blocks.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    found = F.col("cgm").isNotNull()
     # The highest value, and the earliest time among equal ones.
-    peak = F.max(F.when(F.col("cgm").isNotNull(), F.struct("cgm", (-F.col("at")).alias("before")))).over(after)
+    value = F.struct("cgm", (-F.col("at")).alias("before"))
+    of = lambda part: F.when(found & part, value)
+    home = F.col("home")
     return (
-        rows.unionByName(earlier)
-        .withColumns({"n_after": F.count("cgm").over(after), "peak": peak})
+        rows.withColumns({"n_rest": F.count(of(home)).over(rest), "rest": F.max(of(home)).over(rest)})
+        .withColumns({"n_start": F.count(of(~home)).over(start), "start": F.max(of(~home)).over(start)})
         .where("home and carbs > 0")
+        .withColumns({"n_after": F.col("n_rest") + F.col("n_start"), "peak": F.greatest("rest", "start")})
         .select(
             "file_id", "line_no", "subject_id", "ts", "carbs", F.col("cgm").alias("glucose_at_meal"), "n_after",
             F.col("peak.cgm").alias("peak_glucose"), (F.col("peak.cgm") - F.col("cgm")).alias("rise"),

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cgmspark.operators.responses import hypo_antecedents
+from cgmspark.operators.responses import hypo_antecedents, meal_excursions
 
 T0 = dt.datetime(2024, 1, 1)
 CLEANED = (
@@ -25,6 +25,19 @@ def readings(spark, n=400, seconds=60_000):
     return rows, spark.createDataFrame(rows, CLEANED)
 
 
+@pytest.mark.parametrize("n", [60, 400])
+def test_meal_excursions(spark, n):
+    rows, cleaned = readings(spark, n)
+    got = {r.line_no: r for r in meal_excursions(cleaned).collect()}
+    assert set(got) == {r[2] for r in rows if r[6]}
+    for subject, _, line, at, _, _, _, glucose, _ in (r for r in rows if r[6]):
+        after = [(r[7], -(r[3] - at).total_seconds() / 60) for r in rows if r[0] == subject and r[7] and 0 < (r[3] - at).total_seconds() <= 7200]
+        peak, before = max(after, default=(None, None))
+        r = got[line]
+        assert (r.n_after, r.peak_glucose, r.minutes_to_peak) == (len(after), peak, None if peak is None else -before)
+        assert r.rise == (None if peak is None or glucose is None else peak - glucose)
+
+
 @pytest.mark.parametrize("n", [12, 400])
 def test_hypo_antecedents(spark, n):
     rows, cleaned = readings(spark, n)
@@ -45,7 +58,7 @@ def test_windows_only_grow_from_the_start_of_a_block(spark):
     """Frames that start anywhere else are summed again for every row, which many readings in a block do not allow."""
     _, cleaned = readings(spark)
     episodes = cleaned.selectExpr("subject_id", "line_no as onset_seq", "ts as event_start", "'No' as severe")
-    for result in (hypo_antecedents(episodes, cleaned),):
+    for result in (meal_excursions(cleaned), hypo_antecedents(episodes, cleaned)):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         frames = plan.count("specifiedwindowframe(")
         assert frames and frames == plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$()")
