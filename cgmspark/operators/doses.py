@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cgmspark.functions.columns import wall_clock_micros
@@ -15,36 +15,41 @@ INSULIN_MINUTES, INSULIN_DECAY = 300, 125
 CARB_MINUTES, CARB_DECAY = 240, 90
 
 
-def active_doses(cleaned: DataFrame) -> DataFrame:
-    """``active_insulin`` and ``active_carbs`` at every cleaned reading.
+def _with_active(readings: DataFrame, dose: str, minutes: int, decay: int, out: str) -> DataFrame:
+    """Add ``out`` = what is still active of ``dose`` at each reading.
 
-    A dose fades by ``exp(-age / decay)`` and ends after a fixed time. Time is cut into blocks as long as the longest
-    effect, and each dose also goes to the next block, so a block of one subject has all doses that matter to its
-    readings, however many rows the subject has. Inside a block, one sum of doses weighted by their time serves all
-    readings after them.
+    Time is cut into blocks as long as the effect. The doses that matter to a reading are those before it in its own block
+    and the last ones of the block before, so each dose also goes to the next block, moved on by one length. Both parts are
+    running sums over a block, of doses weighted by their time, whose cost does not grow with the number of readings.
     """
-    length = INSULIN_MINUTES * MINUTE
-    at = wall_clock_micros("ts")
-    rows = cleaned.select("file_id", "line_no", "subject_id", "ts", "bolus", "carbs", at.alias("at"), F.floor(at / length).alias("block"))
-    dosed = (F.col("bolus") > 0) | (F.col("carbs") > 0)
-    blocks = rows.withColumn("home", F.lit(True)).unionByName(
-        rows.where(dosed).withColumn("block", F.col("block") + 1).withColumn("home", F.lit(False))
-    )
+    length = minutes * MINUTE
+    own = readings.withColumns({"place": F.col("at"), "home": F.lit(True)})
+    moved = own.where(F.col(dose) > 0).withColumns({"place": F.col("at") + length, "home": F.lit(False)})
+    rows = own.unionByName(moved).withColumns({"block": F.floor(F.col("place") / length), "back": -F.col("place")})
     since = (F.col("at") - F.col("block") * length) / MINUTE
-
-    def active(dose: str, minutes: int, decay: int) -> Column:
-        effect = Window.partitionBy("subject_id", "block").orderBy("at").rangeBetween(1 - minutes * MINUTE, 0)
-        given = F.sum(F.when(F.col(dose) > 0, F.col(dose) * F.exp(since / decay))).over(effect)
-        return F.coalesce(given * F.exp(-since / decay), F.lit(0.0))
-
+    given = F.when(F.col(dose) > 0, F.col(dose) * F.exp(since / decay))
+    blocks = Window.partitionBy("subject_id", "block")
+    same = F.sum(F.when(F.col("home"), given)).over(blocks.orderBy("place").rangeBetween(Window.unboundedPreceding, 0))
+    previous = F.sum(F.when(~F.col("home"), given)).over(blocks.orderBy("back").rangeBetween(Window.unboundedPreceding, -1))
     return (
-        blocks.withColumn("active_insulin", active("bolus", INSULIN_MINUTES, INSULIN_DECAY))
-        .withColumn("active_carbs", active("carbs", CARB_MINUTES, CARB_DECAY))
+        rows.withColumns({"same": same, "previous": previous})
         .where("home")
-        .select("file_id", "line_no", "subject_id", "ts", "active_insulin", "active_carbs")
+        .withColumn(out, (F.coalesce("same", F.lit(0.0)) + F.coalesce("previous", F.lit(0.0))) * F.exp(-since / decay))
+        .drop("place", "home", "block", "back", "same", "previous")
     )
 
 
+def active_doses(cleaned: DataFrame) -> DataFrame:
+    """``active_insulin`` and ``active_carbs`` at every cleaned reading.
+
+    A dose fades by ``exp(-age / decay)`` and ends after a fixed time.
+    """
+    rows = cleaned.select("file_id", "line_no", "subject_id", "ts", "bolus", "carbs", wall_clock_micros("ts").alias("at"))
+    insulin = _with_active(rows, "bolus", INSULIN_MINUTES, INSULIN_DECAY, "active_insulin").drop("bolus")
+    both = _with_active(insulin, "carbs", CARB_MINUTES, CARB_DECAY, "active_carbs")
+    return both.select("file_id", "line_no", "subject_id", "ts", "active_insulin", "active_carbs")
+
+
 ACTIVE_DOSES_SQL = readings_cte(
     CLEAN_CTE
     + """, d AS (SELECT subject_id, ts, bolus, carbs FROM c WHERE bolus > 0 OR carbs > 0),

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from cgmspark.operators.doses import active_doses
 from cgmspark.operators.responses import hypo_antecedents, meal_excursions
 
 T0 = dt.datetime(2024, 1, 1)
@@ -58,7 +59,7 @@ def test_windows_only_grow_from_the_start_of_a_block(spark):
     """Frames that start anywhere else are summed again for every row, which many readings in a block do not allow."""
     _, cleaned = readings(spark)
     episodes = cleaned.selectExpr("subject_id", "line_no as onset_seq", "ts as event_start", "'No' as severe")
-    for result in (meal_excursions(cleaned), hypo_antecedents(episodes, cleaned)):
+    for result in (meal_excursions(cleaned), hypo_antecedents(episodes, cleaned), active_doses(cleaned)):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         frames = plan.count("specifiedwindowframe(")
         assert frames and frames == plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$()")
