@@ -181,3 +181,14 @@ def test_rows_are_counted_across_blocks(spark):
     rows = readings_df(spark, range(100)).where("seq % 3 = 0 and seq not between 20 and 45")
     got = count_rows(rows, ["subject_id"], "n", block_rows=10).orderBy("seq").collect()
     assert [r.n for r in got] == list(range(1, rows.count() + 1))
+
+
+@pytest.mark.parametrize("n", [1, 3, 500])
+def test_forecast_split_takes_the_first_windows_by_hash_without_moving_them(spark, n):
+    keys = spark.range(n).selectExpr("id % 3 as subject_id", "id as t")
+    cells = F.array_repeat(F.array_repeat(F.lit(1.0), 4), 12)
+    split = models.forecast_split(keys.withColumns({"inputs": cells, "targets": F.array_repeat(F.lit(1.0), 6)}), seed=7)
+    rows = split.withColumn("h", F.xxhash64("subject_id", "t", F.lit(7))).orderBy("h", "subject_id", "t").collect()
+    assert [r.is_test for r in rows] == [i >= math.floor(n * 0.8) for i in range(n)]
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Repartition" not in plan
