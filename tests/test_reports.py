@@ -9,6 +9,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from cgmspark.operators import episodes, features, fhir, metrics, models, stats, text
@@ -125,6 +126,20 @@ def test_early_meal_is_simulated(spark):
     assert {r.scenario_id: len(r.traj) for r in paths} == {-1: 13, 1: 13}
 
 
+def test_boosting_counted_bins_equals_boosting_every_row(spark):
+    """Made-up rows: few glucose levels and doses, each many times, with a spread of changes."""
+    made = [(100.0 + 10 * (i % 5), float(i % 3), 2.0 * (i % 2), 0.0, 1.0, (i % 5) - 2.0 * (i % 2) + (i * 7 % 11) / 10) for i in range(600)]
+    rows = spark.createDataFrame(made, [*models.RESPONSE_COLS, "target"])
+    model = models.fit_response_model(rows, max_iter=5)
+    bins = model.stages[0]
+    cells = models.response_cells(bins.transform(rows)).agg(F.sum("n"), F.count("*")).first()
+    assert tuple(cells) == (600.0, 30)
+    binned = bins.transform(rows).withColumn("features", models._vector(models.BINNED_COLS))
+    plain = GBTRegressor(featuresCol="features", labelCol="target", maxIter=5, maxDepth=3, stepSize=0.1, seed=0).fit(binned)
+    both = zip(model.transform(rows).collect(), plain.transform(binned).collect(), strict=True)
+    assert all(a.prediction == pytest.approx(b.prediction) for a, b in both)
+
+
 def test_folders_give_the_readings_of_the_tables(spark, tmp_out):
     """An invented cohort: one file in another column order, one with a free-text note over two lines, one without rows."""
     names = list(ROW_COLUMNS)
