@@ -76,6 +76,24 @@ def test_readings_settle_in_time_order(spark, tmp_out, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_readings_of_one_subject_settle_in_several_tasks(spark, tmp_out):
+    """Invented readings of one subject over four days; its history must not have to fit in one task."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        start = dt.datetime(2024, 5, 1)
+        times = [start + dt.timedelta(minutes=20 * i) for i in range(288)]
+        sent = [(i, "s", 1, at, at, float(70 + i), None, "ok", 1) for i, at in enumerate(times)]
+        spark.createDataFrame(sent, feed.FEED_SCHEMA).write.parquet(f"{tmp_out}/messages")
+        feed.send_heartbeat(spark, tmp_out, "2024-05-20 00:00:00")
+        settled = feed.settle_readings(spark, tmp_out, "readings", F.lit(True))
+        got = {r.msg_id: r for r in settled.withColumn("file", F.input_file_name()).collect()}
+        assert len({r.file for r in got.values()}) > 1
+        assert all(got[i].before == [float(70 + k) for k in range(max(0, i - feed.HISTORY), i)] for i in range(288))
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_live_features_are_those_of_the_training_set(spark):
     values = [100.0, 104.0, 99.0, 93.0, 90.0, 84.0, 77.0, 71.0]
     rows = [(1, i, dt.datetime(2024, 1, 1), v, 0, values[max(0, i - 6) : i]) for i, v in enumerate(values)]
