@@ -11,7 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cgmspark.operators import episodes, features, metrics
+from cgmspark.operators.ingest import build_readings
 from cgmspark.operators.sequence import number_rows, running_sums
+from cgmspark.sources.exports import read_exports
 from helpers import frame, readings_df, same_rows
 
 
@@ -88,6 +90,15 @@ def test_number_rows_matches_row_number_under_skew(spark):
     same_rows(frame(got, ["g", "u"]), frame(want, ["g", "u"]), ["g", "u"])
 
 
+def test_readings_are_numbered_without_a_written_copy(spark, small):
+    exports = read_exports(spark, small)
+    built = build_readings(exports.files, exports.rows)
+    assert "LogicalRDD" not in built._jdf.queryExecution().optimizedPlan().toString()
+    order = Window.partitionBy("subject_id").orderBy(F.col("ts").asc_nulls_last(), "file_id", "line_no")
+    assert built.where("ts is null").count() > 0
+    assert built.withColumn("want", F.row_number().over(order)).where("seq <> want").count() == 0
+
+
 def test_running_sums_across_partitions(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(500)], "k long, v long")
     got = running_sums(df, [F.col("k")], ["v"], parts=6).orderBy("k").collect()
